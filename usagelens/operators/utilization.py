@@ -19,7 +19,10 @@ from usagelens.operators.ranking import lump_min
 from usagelens.operators.scoping import not_cover
 from usagelens.operators.sessions import session_sizes
 
-NOT_OWNER = F.coalesce(~F.col("is_workbook_owner"), F.lit(False))
+
+def not_owner():
+    """Predicate: the user is known not to own the workbook (NULL counts as an owner)."""
+    return F.coalesce(~F.col("is_workbook_owner"), F.lit(False))
 
 
 def full_outer_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,7 +46,7 @@ def daily_sessions(sessions: DataFrame) -> DataFrame:
 
 def view_interactions(unique_views: DataFrame, tabs: DataFrame, exclude_owner: bool = False) -> DataFrame:
     """Debounced opens per (workbook, tab); current tabs never opened show 0."""
-    rows = unique_views.where(NOT_OWNER) if exclude_owner else unique_views
+    rows = unique_views.where(not_owner()) if exclude_owner else unique_views
     counts = rows.groupBy("workbook_name", "view_name").agg(F.count_if("unique_view").alias("n_unique_views"))
     joined = full_outer_on(counts, tabs.select("workbook_name", "view_name"), ["workbook_name", "view_name"])
     return joined.select(
@@ -112,7 +115,7 @@ def weekly_view_sessions(sessions: DataFrame, config: UsageConfig = DEFAULT_CONF
     Only a session's entry tab scores. ``distinct_views_period`` sums the
     pair's weeks; the per-pair totals are an aggregate joined back.
     """
-    starts = sessions.where(F.col(flag) & NOT_OWNER & not_cover(config))
+    starts = sessions.where(F.col(flag) & not_owner() & not_cover(config))
     weekly = starts.groupBy(
         F.date_trunc("week", F.col("created_at")).cast("date").alias("week"), "workbook_name", "view_name"
     ).agg(F.count(F.lit(1)).alias("distinct_views"))
@@ -246,7 +249,7 @@ def audience_sessions(classified_sessions: DataFrame) -> DataFrame:
     """Session starts per workbook and audience, without owners, Other HQ or unknown audiences."""
     rows = classified_sessions.where(
         F.col("unique_session")
-        & NOT_OWNER
+        & not_owner()
         & F.col("user_type_disp").isNotNull()
         & (F.col("user_type_disp") != "Other HQ")
     )
