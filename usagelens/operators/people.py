@@ -61,10 +61,15 @@ def person_dimension(log: DataFrame) -> DataFrame:
     return names.select("friendly_name", *[parts[k].alias(k) for k in ("name_first", "name_last", "name_full", "org_unit")])
 
 
-def with_name_full(events: DataFrame) -> DataFrame:
-    """Add ``name_full`` by joining the person dimension on the display name."""
-    people = person_dimension(events).select(F.col("friendly_name").alias("_fn"), "name_full")
-    return events.join(people, events["friendly_name"] == people["_fn"], "left").drop("_fn")
+def with_name_full(events: DataFrame, people: DataFrame | None = None) -> DataFrame:
+    """Add ``name_full`` by joining the person dimension on the display name.
+
+    ``people`` defaults to the dimension of ``events`` itself; pass one built
+    from a narrow scan of the log to avoid recomputing ``events``.
+    """
+    people = person_dimension(events) if people is None else people
+    dim = people.select(F.col("friendly_name").alias("_fn"), "name_full")
+    return events.join(dim, events["friendly_name"] == dim["_fn"], "left").drop("_fn")
 
 
 def stack_rosters(rosters: DataFrame, config: UsageConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -98,33 +103,28 @@ def flag_membership(events: DataFrame, rosters: DataFrame, focal: DataFrame, con
     )
 
 
-def flag_publish_views(events: DataFrame, config: UsageConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add ``is_publish_view``: opened by the publisher around a workbook publish.
+PUBLISH_BUCKET_S = 60
 
-    True if a "Publish Workbook" event of the same workbook and person
-    (``name_full``) lies at p with p - before <= t <= p + after; NULLs never
-    match. The flag depends only on (workbook, person, time), so it is
-    computed once per distinct triple: publishes are keyed by (workbook,
-    person, minute bucket), each copied to the few buckets its window
-    touches, which makes the range test an equi-join that spreads a busy
-    workbook or person over time. The matched triples are distinct, so the
-    join back never adds rows.
+
+def publish_windows(log: DataFrame, people: DataFrame, config: UsageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Publish times per (workbook, person, minute bucket) whose window reaches that bucket.
+
+    Each "Publish Workbook" at p opens the window [p - before, p + after];
+    it is listed under every minute bucket the window touches, so a row is
+    tested only against the few publishes of its own workbook, person and
+    minute. One row per key, so joining it never adds rows.
     """
-    width = 60
-    keyed = (
-        F.col("created_at").isNotNull() & F.col("workbook_name").isNotNull() & F.col("name_full").isNotNull()
-    )
-    pubs = (
-        events.where(keyed & (F.col("event_type_name") == "Publish Workbook"))
-        .select(
-            F.col("workbook_name").alias("_p_wb"),
-            F.col("name_full").alias("_p_name"),
-            F.unix_seconds("created_at").alias("_p_t"),
-        )
-        .distinct()
-    )
-    pubs = pubs.select(
-        "*",
+    width = PUBLISH_BUCKET_S
+    pubs = log.where(
+        (F.col("event_type_name") == "Publish Workbook")
+        & F.col("created_at").isNotNull()
+        & F.col("workbook_name").isNotNull()
+    ).select("workbook_name", "friendly_name", F.unix_seconds("created_at").alias("_p_t"))
+    named = with_name_full(pubs, people).where(F.col("name_full").isNotNull())
+    spread = named.select(
+        F.col("workbook_name").alias("_p_wb"),
+        F.col("name_full").alias("_p_name"),
+        "_p_t",
         F.explode(
             F.sequence(
                 F.floor((F.col("_p_t") - config.publish_before_s) / width),
@@ -132,31 +132,38 @@ def flag_publish_views(events: DataFrame, config: UsageConfig = DEFAULT_CONFIG)
             )
         ).alias("_p_bucket"),
     )
-    triples = events.where(keyed).select(
-        F.col("workbook_name").alias("_wb"), F.col("name_full").alias("_name"), F.col("created_at").alias("_t")
-    ).distinct()
-    t = F.unix_seconds(F.col("_t"))
-    matched = (
-        triples.join(
-            pubs,
-            (F.col("_wb") == F.col("_p_wb"))
-            & (F.col("_name") == F.col("_p_name"))
-            & (F.floor(t / width) == F.col("_p_bucket"))
-            & (t >= F.col("_p_t") - config.publish_before_s)
-            & (t <= F.col("_p_t") + config.publish_after_s),
-        )
-        .select("_wb", "_name", "_t")
-        .distinct()
-        .withColumn("_hit", F.lit(True))
-    )
+    return spread.groupBy("_p_wb", "_p_name", "_p_bucket").agg(F.collect_set("_p_t").alias("_p_times"))
+
+
+def flag_publish_views(
+    events: DataFrame, config: UsageConfig = DEFAULT_CONFIG, windows: DataFrame | None = None
+) -> DataFrame:
+    """Add ``is_publish_view``: opened by the publisher around a workbook publish.
+
+    True if a "Publish Workbook" event of the same workbook and person
+    (``name_full``) lies at p with p - before <= t <= p + after; NULLs never
+    match. ``events`` must carry ``name_full``; ``windows`` (from
+    ``publish_windows``) defaults to the publishes among ``events``. The
+    range test runs on the short list of publish times joined by workbook,
+    person and minute.
+    """
+    if windows is None:
+        people = events.select("friendly_name", "name_full").where(F.col("friendly_name").isNotNull()).distinct()
+        windows = publish_windows(events, people, config)
+    t = F.unix_seconds(F.col("created_at"))
+    bucket = F.floor(t / PUBLISH_BUCKET_S)
     joined = events.join(
-        matched,
-        (events["workbook_name"] == matched["_wb"])
-        & (events["name_full"] == matched["_name"])
-        & (events["created_at"] == matched["_t"]),
+        windows,
+        (events["workbook_name"] == windows["_p_wb"])
+        & (events["name_full"] == windows["_p_name"])
+        & (bucket == windows["_p_bucket"]),
         "left",
     )
-    return joined.select(*events.columns, F.coalesce(F.col("_hit"), F.lit(False)).alias("is_publish_view"))
+    hit = F.exists(
+        F.col("_p_times"),
+        lambda p: (t >= p - config.publish_before_s) & (t <= p + config.publish_after_s),
+    )
+    return joined.select(*events.columns, F.coalesce(hit, F.lit(False)).alias("is_publish_view"))
 
 
 def qc_days(calendar: DataFrame, config: UsageConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -202,9 +209,16 @@ def genuine_views(
     Key workbooks only; no publish-triggered opens; no covers (a NULL tab is
     not a cover); no opens by the data team during a checking window. Owners
     stay and repeat opens are not debounced.
+
+    The log is read three times, each scan narrow and filtered: display names
+    for the person dimension, publishes for their windows, and the opens
+    themselves. Only the opens are de-duplicated and shuffled at full width;
+    the other inputs are small and join without fan-out.
     """
-    events = with_name_full(dedupe_events(log))
-    flagged = flag_publish_views(events, config).where(F.col("event_type_name") == "Access View")
+    people = person_dimension(log)
+    windows = publish_windows(log, people, config)
+    opens = dedupe_events(log.where(F.col("event_type_name") == "Access View"))
+    flagged = flag_publish_views(with_name_full(opens, people), config, windows)
     flagged = flag_membership(flagged, rosters, focal, config)
     flagged = flag_qc_window(flagged, calendar, config)
     keep = (

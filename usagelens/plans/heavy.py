@@ -34,8 +34,10 @@ def flag_membership(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def flag_publish_views(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = UsageTables.load(spark, table_dir)
-    return people.flag_publish_views(people.with_name_full(people.dedupe_events(t.usage_log)))
+    log = UsageTables.load(spark, table_dir).usage_log
+    dim = people.person_dimension(log)
+    events = people.with_name_full(people.dedupe_events(log), dim)
+    return people.flag_publish_views(events, windows=people.publish_windows(log, dim))
 
 
 def flag_qc_window(spark: SparkSession, table_dir: str) -> DataFrame:
