@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULT_CONFIG, UsageConfig
 from usagelens.operators import catalog, scoping, sessions, utilization
@@ -20,6 +21,11 @@ from usagelens.sources.sinks import write_tables
 from usagelens.sources.tables import UsageTables, work_dir
 
 
+# Event types and columns of the scoped log that the usage-report tables read.
+REPORT_EVENT_TYPES = ("Access View", "Publish View", "Download Workbook")
+REPORT_COLUMNS = (*sessions.ACCESS_COLUMNS, "event_type_name", "hist_event_id")
+
+
 class UsageFrames:
     """Lazily built frames shared by the usage-report tables."""
 
@@ -280,30 +286,48 @@ def interaction_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
 def usage_report(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole usage report and store its tables; returns the manifest.
 
-    The access rows with both flags are written once and read back, so every
-    table reads a stored, lineage-free input instead of recomputing the
-    sessionisation, and a lost executor costs only its own tasks.
+    Stages, each written once and read back so that later stages start from
+    stored, lineage-free inputs (a lost executor costs only its own tasks):
+
+    1. the scoped log, and the access rows with both flags;
+    2. the small shared frames: tab catalog, weekly session starts, the
+       threshold, debounced opens per tab, session depth and sessions per
+       audience;
+    3. every report table, written as concurrent jobs.
     """
     out_dir = out_dir or work_dir(spark, "usage_report")
-    f = UsageFrames.load(spark, table_dir)
-    staged = _stage(spark, f, out_dir)
-    return write_tables(staged.report_tables(), out_dir)
+    f = _stage(spark, UsageFrames.load(spark, table_dir), out_dir)
+    return write_tables(f.report_tables(), out_dir)
 
 
 def _stage(spark: SparkSession, f: UsageFrames, out_dir: str) -> UsageFrames:
-    """Materialise the scoped log and the flagged access rows under ``out_dir``."""
+    """Materialise the scoped log, the flagged access rows and the shared small frames."""
     import os
 
-    scoped_path = os.path.join(out_dir, "_stage", "scoped_log")
-    f.scoped.write.mode("overwrite").parquet(scoped_path)
+    from usagelens.sources.sinks import stage
+
+    def path(name: str) -> str:
+        return os.path.join(out_dir, "_stage", name)
+
     staged = UsageFrames(f.tables, f.config)
-    staged.__dict__["scoped"] = spark.read.parquet(scoped_path)
-    access_path = os.path.join(out_dir, "_stage", "access")
+    # Only the event types and columns the report tables read are stored.
+    needed = f.scoped.where(F.col("event_type_name").isin(*REPORT_EVENT_TYPES)).select(*REPORT_COLUMNS)
+    staged.__dict__["scoped"] = stage(needed, path("scoped_log"))
     flagged = sessions.flag_sessions(sessions.flag_unique_views(staged.access, f.config), f.config)
-    flagged.write.mode("overwrite").parquet(access_path)
-    stored = spark.read.parquet(access_path)
+    stored = stage(flagged, path("access"))
     cols = list(sessions.ACCESS_COLUMNS)
     staged.__dict__["access"] = stored.select(*cols)
     staged.__dict__["unique_views"] = stored.select(*cols, "unique_view")
     staged.__dict__["sessions"] = stored.select(*cols, "unique_session")
+    small = {
+        "tabs": staged.tabs,
+        "weekly": staged.weekly,
+        "rate": staged.rate,
+        "interactions": staged.interactions,
+        "depth": staged.depth,
+        "audience_sessions": staged.audience_sessions,
+    }
+    write_tables({f"_stage_{k}": v for k, v in small.items()}, os.path.join(out_dir, "_stage"))
+    for key in small:
+        staged.__dict__[key] = spark.read.parquet(path(f"_stage_{key}"))
     return staged
