@@ -258,6 +258,96 @@ SELECT user_name, workbook_name, view_name, created_at,
                                       ORDER BY created_at, view_name NULLS LAST)) - epoch(created_at))::BIGINT AS dwell_s
 FROM access"""
 
+FLAG_OWNER_SQL = f"WITH {OWNERS_CTE} SELECT * FROM owned"
+
+ENRICH_USERS_SQL = f"""
+WITH {DIRECTORY_CTE}
+SELECT g.*, dir.user_type, dir.user_hq_div
+FROM usage_log g LEFT JOIN directory dir ON g.user_name IS NOT DISTINCT FROM dir.user_name"""
+
+DIRECTORY_DUPLICATES_SQL = """
+SELECT 'user_locations' AS source, user_name, user_type AS value, n_rows FROM (
+  SELECT lower(user_name) AS user_name, user_type,
+         count(*) OVER (PARTITION BY lower(user_name)) AS n_rows FROM user_locations) AS l
+WHERE n_rows > 1
+UNION ALL
+SELECT 'user_divisions', user_name, division, n_rows FROM (
+  SELECT user_name, division, count(*) OVER (PARTITION BY user_name) AS n_rows FROM user_divisions) AS d
+WHERE n_rows > 1"""
+
+SCOPED_LOG_SQL = f"WITH {SCOPED_CTE} SELECT * FROM scoped"
+
+FLAG_COVER_PAGES_SQL = f"SELECT *, {COVER} AS is_cover FROM usage_log"
+
+CLASSIFY_AUDIENCE_SQL = f"""
+WITH {ACCESS_CTE}, {AUDIENCE_CTE}
+SELECT project_name, workbook_name, user_name, friendly_name, view_name, created_at, user_login_at,
+       is_workbook_owner, user_type_raw AS user_type, user_hq_div, user_type_disp
+FROM classified"""
+
+FLAG_UNIQUE_VIEWS_SQL = f"WITH {ACCESS_CTE} SELECT * EXCLUDE (unique_session) FROM flagged"
+
+FLAG_SESSIONS_SQL = f"WITH {ACCESS_CTE} SELECT * EXCLUDE (unique_view) FROM flagged"
+
+FLAG_USER_SESSIONS_SQL = f"""
+WITH {OWNERS_CTE},
+ua AS (
+  SELECT DISTINCT project_name, workbook_name, user_name, friendly_name, view_name, created_at, is_workbook_owner
+  FROM owned WHERE event_type_name = 'Access View' AND created_at IS NOT NULL)
+SELECT *,
+  created_at = min(created_at) OVER (PARTITION BY user_name)
+  OR coalesce(epoch(created_at) - epoch(lag(created_at) OVER (
+       PARTITION BY user_name
+       ORDER BY created_at, workbook_name NULLS LAST, view_name NULLS LAST, project_name NULLS LAST,
+                friendly_name NULLS LAST, is_workbook_owner NULLS LAST)) > 900, false) AS new_session
+FROM ua"""
+
+AUDIENCE_SHARE_SQL = f"""
+SELECT *, n_uniq_sess::DOUBLE / sum(n_uniq_sess) OVER (PARTITION BY workbook_name) AS share_uniq_sess
+FROM ({AUDIENCE_SESSIONS_SQL}) AS s"""
+
+VIEW_PERIOD_TOTALS_SQL = f"""
+WITH {ACCESS_CTE}, {WEEKLY_CTE},
+totals AS (SELECT DISTINCT workbook_name, view_name, label, distinct_views_period FROM weekly)
+SELECT *, (SELECT median(distinct_views_period)::DOUBLE FROM totals) AS median_period FROM totals"""
+
+POPULAR_VIEWS_WEEKLY_SQL = f"""
+WITH {ACCESS_CTE}, {WEEKLY_CTE},
+popular AS (SELECT * FROM weekly WHERE distinct_views_period > 100)
+SELECT week, workbook_name, view_name, distinct_views, distinct_views_period,
+       coalesce(workbook_name, 'NA') || '/' || coalesce(view_name, 'NA') ||
+       CASE WHEN distinct_views_period = (SELECT max(distinct_views_period) FROM popular)
+            THEN ' [total views: ' ELSE ' [' END || distinct_views_period || ']' AS label_total,
+       (SELECT count(*) FROM (SELECT DISTINCT workbook_name, view_name FROM popular) AS p) AS n_popular_views
+FROM popular"""
+
+DEPTH_VS_TABS_SQL = f"""
+WITH {ACCESS_CTE}, {SIZES_CTE}, {TABS_CTE},
+depth AS (SELECT workbook_name, count(*) AS n_uniq_sess, median(n)::DOUBLE AS median_views,
+                 avg(n)::DOUBLE AS mean_views FROM sizes GROUP BY 1),
+sheets AS (SELECT workbook_name, count(*) AS wkbk_tot_shts FROM tabs
+           WHERE coalesce(NOT {COVER}, false) GROUP BY 1),
+joined AS (
+  SELECT coalesce(d.workbook_name, s.workbook_name) AS workbook_name,
+         coalesce(d.n_uniq_sess, 0)::BIGINT AS n_uniq_sess, coalesce(d.median_views, 0.0) AS median_views,
+         coalesce(d.mean_views, 0.0) AS mean_views, coalesce(s.wkbk_tot_shts, 0)::BIGINT AS wkbk_tot_shts
+  FROM depth d FULL OUTER JOIN sheets s ON d.workbook_name IS NOT DISTINCT FROM s.workbook_name)
+SELECT *,
+       coalesce(workbook_name, 'NA') ||
+       CASE WHEN n_uniq_sess = (SELECT max(n_uniq_sess) FROM joined) THEN ' [total workbook views: ' ELSE ' [' END ||
+       format('{{:,}}', n_uniq_sess) || ']' AS label
+FROM joined"""
+
+WORKBOOK_USAGE_SUMMARY_SQL = f"""
+WITH {ACCESS_CTE}, {TABS_CTE}, {INTERACTIONS_CTE},
+totals AS (SELECT workbook_name, sum(n_unique_views)::BIGINT AS total FROM interactions GROUP BY 1),
+top AS (SELECT workbook_name, total FROM totals ORDER BY total DESC, workbook_name ASC NULLS FIRST LIMIT 1)
+SELECT median(total)::DOUBLE AS median_views, round_even(median(total)::DOUBLE / 6.0, 1) AS median_per_month,
+       (SELECT workbook_name FROM top) AS top_workbook, (SELECT total FROM top) AS top_views,
+       count(*) FILTER (WHERE total <= 10) AS n_low,
+       coalesce(string_agg(workbook_name, ', ' ORDER BY workbook_name) FILTER (WHERE total = 0), '') AS never_opened
+FROM totals"""
+
 SQL = {
     "workbook_owners": WORKBOOK_OWNERS_SQL,
     "user_directory": USER_DIRECTORY_SQL,
@@ -281,4 +371,18 @@ SQL = {
     "workbook_downloads": WORKBOOK_DOWNLOADS_SQL,
     "release_dates": RELEASE_DATES_SQL,
     "dwell_times": DWELL_TIMES_SQL,
+    "flag_owner": FLAG_OWNER_SQL,
+    "enrich_users": ENRICH_USERS_SQL,
+    "directory_duplicates": DIRECTORY_DUPLICATES_SQL,
+    "scoped_log": SCOPED_LOG_SQL,
+    "flag_cover_pages": FLAG_COVER_PAGES_SQL,
+    "classify_audience": CLASSIFY_AUDIENCE_SQL,
+    "flag_unique_views": FLAG_UNIQUE_VIEWS_SQL,
+    "flag_sessions": FLAG_SESSIONS_SQL,
+    "flag_user_sessions": FLAG_USER_SESSIONS_SQL,
+    "audience_share": AUDIENCE_SHARE_SQL,
+    "view_period_totals": VIEW_PERIOD_TOTALS_SQL,
+    "popular_views_weekly": POPULAR_VIEWS_WEEKLY_SQL,
+    "depth_vs_tabs": DEPTH_VS_TABS_SQL,
+    "workbook_usage_summary": WORKBOOK_USAGE_SUMMARY_SQL,
 }
