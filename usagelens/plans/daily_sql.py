@@ -51,6 +51,27 @@ SELECT workbook_name,
 FROM usage_log WHERE workbook_name IS NOT NULL AND regexp_matches(workbook_name, 'Results')
 GROUP BY 1"""
 
+VIEW_ACTIVITY_TREND_SQL = f"""
+WITH {ACCESS_DAYS_CTE},
+vd AS (
+  SELECT view_name, day, count(DISTINCT coalesce(user_name, chr(0))) AS distinct_daily_users
+  FROM ad WHERE workbook_name = 'Program Results Explorer' GROUP BY ALL),
+vt AS (
+  SELECT view_name, count(DISTINCT coalesce(user_name, chr(0))) AS distinct_total_users, min(day) AS lo, max(day) AS hi
+  FROM ad WHERE workbook_name = 'Program Results Explorer' GROUP BY 1),
+grid AS (SELECT view_name, distinct_total_users, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM vt),
+filled AS (
+  SELECT g.view_name, g.day, coalesce(vd.distinct_daily_users, 0)::BIGINT AS distinct_daily_users,
+         g.distinct_total_users::BIGINT AS distinct_total_users
+  FROM grid g LEFT JOIN vd ON g.view_name IS NOT DISTINCT FROM vd.view_name AND g.day = vd.day)
+SELECT view_name, day, distinct_daily_users, distinct_total_users,
+       CASE WHEN row_number() OVER (PARTITION BY view_name ORDER BY day) < 7 THEN 0.0
+            ELSE avg(distinct_daily_users) OVER (PARTITION BY view_name ORDER BY day
+                                                 ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS rolling_7,
+       coalesce(view_name, 'NA') || ' distinct users=' || distinct_total_users AS label,
+       day IN (SELECT msd_release FROM release_calendar WHERE msd_release IS NOT NULL) AS is_release
+FROM filled"""
+
 SQL = {
     "event_type_counts": EVENT_TYPE_COUNTS_SQL,
     "daily_workbook_users": DAILY_WORKBOOK_USERS_SQL,
@@ -59,4 +80,5 @@ SQL = {
     "daily_view_users": DAILY_VIEW_USERS_SQL,
     "workbook_daily_trend": WORKBOOK_DAILY_TREND_SQL,
     "find_workbooks": FIND_WORKBOOKS_SQL,
+    "view_activity_trend": VIEW_ACTIVITY_TREND_SQL,
 }

@@ -95,6 +95,52 @@ SELECT workbook_name, name_full, is_data_comm, count(*) AS views
 FROM (SELECT DISTINCT hist_event_id, name_full, workbook_name, created_at, is_data_comm FROM genuine) AS d
 GROUP BY ALL"""
 
+FLAG_MEMBERSHIP_SQL = f"""
+WITH {EVENTS_CTE},
+rosters AS (SELECT roster AS type, regexp_replace(email, '^(.*?)@agency\\.example', '\\1') AS user_name FROM team_rosters)
+SELECT e.*,
+  coalesce(e.user_name IN (SELECT user_name FROM rosters WHERE type = 'data_comm' AND user_name IS NOT NULL), false) AS is_data_comm,
+  coalesce(e.user_name IN (SELECT user_name FROM rosters WHERE type = 'siu' AND user_name IS NOT NULL), false) AS is_siu,
+  coalesce(e.workbook_name IN (SELECT workbook_name FROM focal_workbooks WHERE workbook_name IS NOT NULL), false) AS is_key_wkbk
+FROM events e"""
+
+FLAG_PUBLISH_VIEWS_SQL = f"""
+WITH {EVENTS_CTE},
+{PEOPLE_CTE},
+named AS (SELECT e.*, p.name_full FROM events e LEFT JOIN people p ON e.friendly_name = p.friendly_name),
+pubs AS (SELECT DISTINCT workbook_name, name_full, created_at AS p FROM named
+         WHERE event_type_name = 'Publish Workbook' AND created_at IS NOT NULL
+           AND workbook_name IS NOT NULL AND name_full IS NOT NULL)
+SELECT n.*,
+  EXISTS (SELECT 1 FROM pubs WHERE pubs.workbook_name = n.workbook_name AND pubs.name_full = n.name_full
+          AND timezone('UTC', n.created_at) BETWEEN timezone('UTC', pubs.p) - INTERVAL 2 SECOND
+                                                AND timezone('UTC', pubs.p) + INTERVAL 60 SECOND) AS is_publish_view
+FROM named n"""
+
+GENUINE_VIEWS_SQL = f"""
+WITH {GENUINE_CTE}
+SELECT hist_event_id, action_type, event_type_name, created_at, project_name, workbook_name, view_name,
+       datasource_name, user_name, friendly_name, user_login_at, user_logout_at, name_full, is_data_comm
+FROM genuine"""
+
+USER_WORKBOOK_MATRIX_SQL = f"""
+WITH cells AS (
+  SELECT workbook_name, trim(name_full, ' ') AS name_full, views FROM ({USER_WORKBOOK_VIEWS_SQL}) AS v),
+wk AS (SELECT workbook_name AS k, rank() OVER (ORDER BY sum(views) DESC) AS r
+       FROM cells WHERE workbook_name IS NOT NULL GROUP BY 1),
+pk AS (SELECT name_full AS k, rank() OVER (ORDER BY sum(views) DESC) AS r
+       FROM cells WHERE name_full IS NOT NULL GROUP BY 1),
+lumped AS (
+  SELECT CASE WHEN c.workbook_name IS NULL THEN NULL WHEN w.r <= 25 THEN c.workbook_name ELSE 'Other' END AS workbook_name,
+         CASE WHEN c.name_full IS NULL THEN NULL WHEN p.r <= 25 THEN c.name_full ELSE 'Other' END AS name_full,
+         c.views
+  FROM cells c LEFT JOIN wk w ON c.workbook_name = w.k LEFT JOIN pk p ON c.name_full = p.k)
+SELECT 'cell' AS level, workbook_name, name_full, sum(views)::BIGINT AS views FROM lumped GROUP BY 2, 3
+UNION ALL
+SELECT 'workbook', workbook_name, NULL, sum(views)::BIGINT FROM lumped GROUP BY 2
+UNION ALL
+SELECT 'person', NULL, name_full, sum(views)::BIGINT FROM lumped GROUP BY 3"""
+
 SQL = {
     "dedupe_events": DEDUPE_EVENTS_SQL,
     "person_dimension": PERSON_DIMENSION_SQL,
@@ -105,4 +151,8 @@ SQL = {
     "pareto_users": PARETO_USERS_SQL,
     "top_viewers": TOP_VIEWERS_SQL,
     "user_workbook_views": USER_WORKBOOK_VIEWS_SQL,
+    "flag_membership": FLAG_MEMBERSHIP_SQL,
+    "flag_publish_views": FLAG_PUBLISH_VIEWS_SQL,
+    "genuine_views": GENUINE_VIEWS_SQL,
+    "user_workbook_matrix": USER_WORKBOOK_MATRIX_SQL,
 }

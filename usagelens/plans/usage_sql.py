@@ -134,6 +134,29 @@ classified AS (
                            THEN regexp_extract(friendly_name, '\\((.*)\\)', 1) END AS org
             FROM flagged) AS f) AS t) AS d)"""
 
+REACH_CTE = """
+reach_opens AS (
+  SELECT *,
+    created_at = min(created_at) OVER (PARTITION BY user_name, workbook_name, view_name)
+    OR coalesce(epoch(created_at) - epoch(lag(created_at) OVER (
+         PARTITION BY user_name, workbook_name, view_name
+         ORDER BY created_at, project_name NULLS LAST, friendly_name NULLS LAST, is_workbook_owner NULLS LAST)) > 900,
+       false) AS unique_view
+  FROM (SELECT DISTINCT project_name, workbook_name, user_name, friendly_name, view_name, created_at, is_workbook_owner
+        FROM owned WHERE event_type_name = 'Access View' AND created_at IS NOT NULL) AS o),
+reach_counts AS (
+  SELECT workbook_name, view_name, count(*) AS n_unique_views,
+         count(DISTINCT coalesce(user_name, chr(0))) AS n_unique_users
+  FROM reach_opens WHERE unique_view AND coalesce(NOT is_workbook_owner, false) GROUP BY ALL),
+reach_tabs AS (
+  SELECT DISTINCT workbook_name, view_name FROM usage_log
+  WHERE event_type_name = 'Publish View' AND view_name IS NOT NULL),
+reach AS (
+  SELECT coalesce(c.workbook_name, t.workbook_name) AS workbook_name, coalesce(c.view_name, t.view_name) AS view_name,
+         coalesce(c.n_unique_views, 0)::BIGINT AS n_unique_views, coalesce(c.n_unique_users, 0)::BIGINT AS n_unique_users
+  FROM reach_counts c FULL OUTER JOIN reach_tabs t
+    ON c.workbook_name IS NOT DISTINCT FROM t.workbook_name AND c.view_name IS NOT DISTINCT FROM t.view_name)"""
+
 
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
@@ -348,6 +371,17 @@ SELECT median(total)::DOUBLE AS median_views, round_even(median(total)::DOUBLE /
        coalesce(string_agg(workbook_name, ', ' ORDER BY workbook_name) FILTER (WHERE total = 0), '') AS never_opened
 FROM totals"""
 
+INTERACTION_HISTOGRAM_SQL = f"""
+WITH {ACCESS_CTE}, {TABS_CTE}, {INTERACTIONS_CTE}, {REACH_CTE},
+vals AS (
+  SELECT 'n_unique_views' AS measure, n_unique_views AS v FROM interactions
+  UNION ALL SELECT 'n_unique_users', n_unique_users FROM reach
+  UNION ALL SELECT 'n_views', count(*) FROM tabs GROUP BY workbook_name),
+counts AS (SELECT measure, round_even(v::DOUBLE, 0)::BIGINT AS k, count(*) AS n FROM vals WHERE v IS NOT NULL GROUP BY ALL),
+bins AS (SELECT measure, unnest(generate_series(min(k), max(k))) AS k FROM counts GROUP BY 1)
+SELECT b.measure, b.k::DOUBLE AS bin, coalesce(c.n, 0)::BIGINT AS n
+FROM bins b LEFT JOIN counts c ON b.measure = c.measure AND b.k = c.k"""
+
 SQL = {
     "workbook_owners": WORKBOOK_OWNERS_SQL,
     "user_directory": USER_DIRECTORY_SQL,
@@ -385,4 +419,5 @@ SQL = {
     "popular_views_weekly": POPULAR_VIEWS_WEEKLY_SQL,
     "depth_vs_tabs": DEPTH_VS_TABS_SQL,
     "workbook_usage_summary": WORKBOOK_USAGE_SUMMARY_SQL,
+    "interaction_histogram": INTERACTION_HISTOGRAM_SQL,
 }
