@@ -120,7 +120,10 @@ def publish_windows(log: DataFrame, people: DataFrame, config: UsageConfig = DEF
         & F.col("created_at").isNotNull()
         & F.col("workbook_name").isNotNull()
     ).select("workbook_name", "friendly_name", F.unix_seconds("created_at").alias("_p_t"))
-    named = with_name_full(pubs, people).where(F.col("name_full").isNotNull())
+    # Publishes without a parsed name stay in: a NULL name never equals an
+    # event's name in the join, and filtering here would let the optimizer
+    # copy the whole name parser onto the log scan as an inferred filter.
+    named = with_name_full(pubs, people)
     spread = named.select(
         F.col("workbook_name").alias("_p_wb"),
         F.col("name_full").alias("_p_name"),
@@ -152,10 +155,15 @@ def flag_publish_views(
         windows = publish_windows(events, people, config)
     t = F.unix_seconds(F.col("created_at"))
     bucket = F.floor(t / PUBLISH_BUCKET_S)
+    # The name is compared null-safely with an explicit non-NULL test on the
+    # event side: same result as plain equality (NULLs never match), but the
+    # optimizer infers no NOT NULL filter on the parsed name, which it would
+    # otherwise push down as a copy of the whole parser.
     joined = events.join(
         windows,
         (events["workbook_name"] == windows["_p_wb"])
-        & (events["name_full"] == windows["_p_name"])
+        & events["name_full"].isNotNull()
+        & events["name_full"].eqNullSafe(windows["_p_name"])
         & (bucket == windows["_p_bucket"]),
         "left",
     )
