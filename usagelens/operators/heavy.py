@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.operators.ranking import lump_top_n, pareto
+from usagelens.operators.ranking import lump_top_n_each, pareto
 
 
 def pareto_workbooks(genuine: DataFrame) -> DataFrame:
@@ -45,8 +45,7 @@ def user_workbook_matrix(per_user_workbook: DataFrame, n: int = 25) -> DataFrame
     """Person-by-workbook matrix of views, the top ``n`` of each kept (ties included),
     the rest lumped as "Other", with both margins as extra levels."""
     cells = per_user_workbook.select("workbook_name", F.trim(F.col("name_full")).alias("name_full"), "views")
-    cells = lump_top_n(cells, "workbook_name", n, "views")
-    cells = lump_top_n(cells, "name_full", n, "views")
+    cells = lump_top_n_each(cells, ["workbook_name", "name_full"], n, "views")
     grouped = cells.groupingSets(
         [["workbook_name", "name_full"], ["workbook_name"], ["name_full"]], "workbook_name", "name_full"
     ).agg(F.sum("views").cast("long").alias("views"), F.grouping_id().alias("_gid"))

@@ -7,7 +7,7 @@ publish triggers, and opens made while the data team checks a release.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULT_CONFIG, EVENT_COLUMNS, UsageConfig
@@ -19,35 +19,52 @@ def dedupe_events(log: DataFrame) -> DataFrame:
     return log.select(*EVENT_COLUMNS).distinct()
 
 
-def _blank_to_null(c: Column) -> Column:
-    t = F.trim(c)
-    return F.when(t != "", t)
-
-
-def name_parts(friendly_name: str | Column) -> dict[str, Column]:
-    """Expressions for first name, last name, full name and unit of a display name.
+def parse_names(names: DataFrame, column: str = "friendly_name") -> DataFrame:
+    """Add first name, last name, full name and unit of each display name.
 
     With two or more commas only the first comma is deleted. With a comma the
     first name follows ", " up to the last "(" and the last name precedes the
     last comma; without one the first name is the leading run of letters,
     digits or "_" and the last name follows the first space, up to the last
     "(". Both are trimmed and empty parts are NULL.
+
+    Each step is its own projection over named columns, so the cleaned name
+    is computed once per row and referenced, not copied into every branch:
+    the plan stays small to optimise and compile.
     """
-    raw = F.col(friendly_name) if isinstance(friendly_name, str) else friendly_name
+    raw = F.col(column)
     n_commas = F.length(raw) - F.length(F.regexp_replace(raw, ",", ""))
-    s = F.when(n_commas >= 2, F.regexp_replace(raw, r"^([^,]*),", "$1")).otherwise(raw)
+    step = names.withColumns(
+        {
+            "_s": F.when(n_commas >= 2, F.regexp_replace(raw, r"^([^,]*),", "$1")).otherwise(raw),
+            "org_unit": organisation(raw),
+        }
+    )
+    s = F.col("_s")
     up_to_last_paren = r"\([^(]*$"
-    has_comma = s.contains(",")
-    after_sep = F.when(s.contains(", "), F.regexp_extract(s, r"^.*?, (.*)$", 1))
-    first_comma = F.regexp_replace(after_sep, up_to_last_paren, "")
+    first_comma = F.regexp_replace(
+        F.when(s.contains(", "), F.regexp_extract(s, r"^.*?, (.*)$", 1)), up_to_last_paren, ""
+    )
     last_comma = F.regexp_extract(s, r"^(.*),", 1)
     first_plain = F.regexp_extract(s, r"^[\p{L}\p{Nd}_]+", 0)
-    after_space = F.when(s.contains(" "), F.regexp_extract(s, r"^.*? (.*)$", 1))
-    last_plain = F.regexp_replace(after_space, up_to_last_paren, "")
-    first = _blank_to_null(F.when(has_comma, first_comma).otherwise(first_plain))
-    last = _blank_to_null(F.when(has_comma, last_comma).otherwise(last_plain))
-    full = F.when(first.isNotNull() | last.isNotNull(), F.concat_ws(" ", first, last))
-    return {"name_first": first, "name_last": last, "name_full": full, "org_unit": organisation(raw)}
+    last_plain = F.regexp_replace(
+        F.when(s.contains(" "), F.regexp_extract(s, r"^.*? (.*)$", 1)), up_to_last_paren, ""
+    )
+    step = step.withColumns(
+        {
+            "_first": F.trim(F.when(s.contains(","), first_comma).otherwise(first_plain)),
+            "_last": F.trim(F.when(s.contains(","), last_comma).otherwise(last_plain)),
+        }
+    )
+    step = step.withColumns(
+        {
+            "name_first": F.when(F.col("_first") != "", F.col("_first")),
+            "name_last": F.when(F.col("_last") != "", F.col("_last")),
+        }
+    )
+    first, last = F.col("name_first"), F.col("name_last")
+    step = step.withColumn("name_full", F.when(first.isNotNull() | last.isNotNull(), F.concat_ws(" ", first, last)))
+    return step.drop("_s", "_first", "_last")
 
 
 def person_dimension(log: DataFrame) -> DataFrame:
@@ -57,8 +74,7 @@ def person_dimension(log: DataFrame) -> DataFrame:
     once per event; events join back to it by name.
     """
     names = log.select("friendly_name").where(F.col("friendly_name").isNotNull()).distinct()
-    parts = name_parts("friendly_name")
-    return names.select("friendly_name", *[parts[k].alias(k) for k in ("name_first", "name_last", "name_full", "org_unit")])
+    return parse_names(names).select("friendly_name", "name_first", "name_last", "name_full", "org_unit")
 
 
 def with_name_full(events: DataFrame, people: DataFrame | None = None) -> DataFrame:

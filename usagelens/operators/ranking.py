@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 OTHER = "Other"
 
 
-def competition_rank(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col`` = 1 + number of rows with a strictly greater ``value``.
+def competition_rank(df: DataFrame, value: str, rank_col: str = "rank", by: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank_col`` = 1 + number of rows (of the same ``by`` group) with a strictly greater ``value``.
 
     NULL values rank after all others.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    above = Window.orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    above = Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(
+        *[F.col(k).alias(f"_by_{k}") for k in by],
         F.col(value).alias("_v"),
         (F.lit(1) + F.coalesce(F.sum("_cnt").over(above), F.lit(0))).cast("long").alias(rank_col),
     )
-    return df.join(ranks, df[value].eqNullSafe(ranks["_v"])).drop("_v")
+    cond = df[value].eqNullSafe(ranks["_v"])
+    for k in by:
+        cond = cond & df[k].eqNullSafe(ranks[f"_by_{k}"])
+    return df.join(ranks, cond).drop("_v", *[f"_by_{k}" for k in by])
 
 
 def pareto(df: DataFrame, keys: Sequence[str], n: str = "n") -> DataFrame:
@@ -66,17 +70,40 @@ def lump_top_n(df: DataFrame, column: str, n: int, weight: str) -> DataFrame:
 
     NULL stays NULL. Weights are summed per value first.
     """
-    sums = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(weight).alias("_w"))
-    keepers = competition_rank(sums, "_w", "_r").where(F.col("_r") <= n).select(
-        F.col(column).alias("_keep"), F.lit(True).alias("_kept")
-    )
-    joined = df.join(keepers, df[column] == keepers["_keep"], "left")
-    lumped = (
-        F.when(F.col(column).isNull(), F.lit(None).cast("string"))
-        .when(F.col("_kept"), F.col(column))
-        .otherwise(F.lit(OTHER))
-    )
-    return joined.withColumn(column, lumped).drop("_keep", "_kept")
+    return lump_top_n_each(df, [column], n, weight)
+
+
+def lump_top_n_each(df: DataFrame, columns: Sequence[str], n: int, weight: str) -> DataFrame:
+    """``lump_top_n`` applied to each of ``columns`` independently, in one pass.
+
+    Each column's values are ranked by their own summed weight over all rows,
+    so lumping one column never changes another's ranking. The per-value
+    totals of every column come from a single grouping-sets aggregate and are
+    ranked per column on that small table; the rows then join the kept values.
+    """
+    gid = {c: i for i, c in enumerate(columns)}
+    sets = [[c] for c in columns]
+    totals = df.groupingSets(sets, *columns).agg(F.sum(weight).alias("_w"), F.grouping_id().alias("_gid"))
+    full = (1 << len(columns)) - 1
+    which = F.lit(None).cast("string")
+    key = F.lit(None).cast("string")
+    for c, i in gid.items():
+        mask = full ^ (1 << (len(columns) - 1 - i))
+        which = F.when(F.col("_gid") == mask, F.lit(c)).otherwise(which)
+        key = F.when(F.col("_gid") == mask, F.col(c).cast("string")).otherwise(key)
+    totals = totals.select(which.alias("_dim"), key.alias("_key"), "_w").where(F.col("_key").isNotNull())
+    kept = competition_rank(totals, "_w", "_r", by=["_dim"]).where(F.col("_r") <= n)
+    out = df
+    for c in columns:
+        keep = kept.where(F.col("_dim") == c).select(F.col("_key").alias(f"_keep_{c}"), F.lit(True).alias(f"_kept_{c}"))
+        out = out.join(keep, out[c].cast("string") == keep[f"_keep_{c}"], "left")
+        lumped = (
+            F.when(F.col(c).isNull(), F.lit(None).cast("string"))
+            .when(F.col(f"_kept_{c}"), F.col(c))
+            .otherwise(F.lit(OTHER))
+        )
+        out = out.withColumn(c, lumped).drop(f"_keep_{c}", f"_kept_{c}")
+    return out
 
 
 def lump_min(df: DataFrame, column: str, minimum: int) -> DataFrame:
