@@ -359,3 +359,30 @@ def test_timeseries_keeps_null_keys_apart(spark):
     got = timeseries.densify_daily(df, ["k"], "day", {"n": 0})
     assert got.where(F.col("k").isNull()).count() == 3
     assert got.where(F.col("k") == "x").count() == 1
+
+
+def test_dwell_summary_drops_long_gaps_and_matches_linear_percentiles(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    values = [int(v) for v in rng.integers(0, 1200, 300)] + [900, 901, None]
+    df = spark.createDataFrame([("Sales", "Summary", v) for v in values], "workbook_name string, view_name string, dwell_s bigint")
+    row = sessions.dwell_summary(df).first()
+    kept = np.array([v for v in values if v is not None and v <= 900])
+    assert row.n_dwells == len(kept)
+    assert row.median_dwell_s == pytest.approx(np.percentile(kept, 50))
+    assert row.p75_dwell_s == pytest.approx(np.percentile(kept, 75))
+
+
+def test_release_window_counts_a_week_each_side(spark):
+    day = dt.datetime(2026, 3, 10, 12, 0, 0)
+    starts = [(-8, True), (-7, True), (-1, True), (0, True), (0, False), (6, True), (7, True)]
+    sess = spark.createDataFrame(
+        [("Sales", day + dt.timedelta(days=d), flag) for d, flag in starts],
+        "workbook_name string, created_at timestamp, unique_session boolean",
+    )
+    releases = spark.createDataFrame(
+        [(2026, 2, dt.date(2026, 3, 10), None)], "fiscal_year int, quarter int, initial date, clean date"
+    )
+    got = [tuple(r) for r in utilization.release_window_activity(sess, releases).collect()]
+    assert got == [("Sales", 2026, 2, "initial", dt.date(2026, 3, 10), 2, 2, 0)]

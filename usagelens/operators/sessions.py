@@ -224,3 +224,27 @@ def session_sizes(access: DataFrame, config: UsageConfig = DEFAULT_CONFIG) -> Da
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
+
+
+def dwell_summary(dwells: DataFrame, config: UsageConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Median and upper quartile of seconds spent per tab, from ``dwell_times``.
+
+    A gap longer than the session gap ends the visit, so it is not time on
+    the tab; such gaps and a day's last open (no next open) are left out.
+    Percentiles interpolate linearly between ranks. Dwell seconds are first
+    counted per (tab, seconds): a tab's aggregate then holds at most one
+    entry per distinct second up to the gap, however many opens it has.
+    """
+    kept = dwells.where(F.col("dwell_s").isNotNull() & (F.col("dwell_s") <= config.session_gap_s))
+    counted = kept.groupBy("workbook_name", "view_name", "dwell_s").agg(F.count(F.lit(1)).alias("_n"))
+    q = F.percentile(F.col("dwell_s"), [0.5, 0.75], F.col("_n"))
+    out = counted.groupBy("workbook_name", "view_name").agg(
+        F.sum("_n").cast("long").alias("n_dwells"), q.alias("_q")
+    )
+    return out.select(
+        "workbook_name",
+        "view_name",
+        "n_dwells",
+        F.col("_q")[0].cast("double").alias("median_dwell_s"),
+        F.col("_q")[1].cast("double").alias("p75_dwell_s"),
+    )

@@ -328,3 +328,34 @@ def period_summary(scoped: DataFrame) -> DataFrame:
         "n_workbooks",
         "n_users",
     )
+
+
+def release_window_activity(sessions: DataFrame, releases: DataFrame, days: int = 7) -> DataFrame:
+    """Session starts per workbook in the ``days`` days before and after each release.
+
+    ``releases`` is ``release_dates`` (one row per fiscal quarter with its
+    initial and clean release days). Before = the ``days`` days ahead of the
+    release day; after = the release day and the ``days - 1`` days following.
+    Each release becomes its window days (a small table), and daily starts
+    per workbook join it on the day, so no range join is needed. One row per
+    workbook and release with at least one start in the window.
+    """
+    rel = releases.select(
+        "fiscal_year", "quarter", F.stack(F.lit(2), F.lit("initial"), "initial", F.lit("clean"), "clean").alias("type", "release")
+    ).where(F.col("release").isNotNull())
+    window_days = rel.select(
+        "fiscal_year",
+        "quarter",
+        "type",
+        "release",
+        F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("offset"),
+    ).select("*", F.date_add("release", F.col("offset")).alias("_day"))
+    daily = sessions.where(F.col("unique_session")).groupBy(
+        "workbook_name", F.to_date("created_at").alias("_day")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    joined = daily.join(window_days, "_day")
+    out = joined.groupBy("workbook_name", "fiscal_year", "quarter", "type", "release").agg(
+        F.sum(F.when(F.col("offset") < 0, F.col("_n")).otherwise(0)).cast("long").alias("n_before"),
+        F.sum(F.when(F.col("offset") >= 0, F.col("_n")).otherwise(0)).cast("long").alias("n_after"),
+    )
+    return out.withColumn("change", F.col("n_after") - F.col("n_before"))

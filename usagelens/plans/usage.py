@@ -106,6 +106,10 @@ class UsageFrames:
             "session_depth_overall": u.session_depth_overall(self.access, self.config),
             "depth_vs_tabs": u.depth_vs_tabs(self.depth, self.tabs, self.config),
             "dwell_times": sessions.dwell_times(self.access),
+            "workbook_dwell_summary": sessions.dwell_summary(sessions.dwell_times(self.access), self.config),
+            "release_window_activity": utilization.release_window_activity(
+                self.sessions, utilization.release_dates(self.tables.release_calendar, self.access, self.config)
+            ),
         }
 
 
@@ -253,6 +257,19 @@ def release_dates(spark: SparkSession, table_dir: str) -> DataFrame:
     return utilization.release_dates(f.tables.release_calendar, f.access, f.config)
 
 
+def workbook_dwell_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How long each tab holds attention: median and upper-quartile dwell seconds."""
+    f = UsageFrames.load(spark, table_dir)
+    return sessions.dwell_summary(sessions.dwell_times(f.access), f.config)
+
+
+def release_window_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether releases drive access: session starts per workbook a week before and after each release."""
+    f = UsageFrames.load(spark, table_dir)
+    releases = utilization.release_dates(f.tables.release_calendar, f.access, f.config)
+    return utilization.release_window_activity(f.sessions, releases)
+
+
 def audience_users(spark: SparkSession, table_dir: str) -> DataFrame:
     f = UsageFrames.load(spark, table_dir)
     return utilization.audience_users(sessions.classify_audience(f.access, f.config))

@@ -382,6 +382,30 @@ bins AS (SELECT measure, unnest(generate_series(min(k), max(k))) AS k FROM count
 SELECT b.measure, b.k::DOUBLE AS bin, coalesce(c.n, 0)::BIGINT AS n
 FROM bins b LEFT JOIN counts c ON b.measure = c.measure AND b.k = c.k"""
 
+WORKBOOK_DWELL_SUMMARY_SQL = f"""
+SELECT workbook_name, view_name, count(*) AS n_dwells,
+       quantile_cont(dwell_s, 0.5)::DOUBLE AS median_dwell_s, quantile_cont(dwell_s, 0.75)::DOUBLE AS p75_dwell_s
+FROM ({DWELL_TIMES_SQL}) AS d
+WHERE dwell_s IS NOT NULL AND dwell_s <= 900
+GROUP BY 1, 2"""
+
+RELEASE_WINDOW_ACTIVITY_SQL = f"""
+WITH {ACCESS_CTE},
+rd AS ({RELEASE_DATES_SQL}),
+rel AS (
+  SELECT fiscal_year, quarter, 'initial' AS type, initial AS release FROM rd WHERE initial IS NOT NULL
+  UNION ALL SELECT fiscal_year, quarter, 'clean', clean FROM rd WHERE clean IS NOT NULL),
+daily AS (
+  SELECT workbook_name, CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS n
+  FROM flagged WHERE unique_session GROUP BY ALL),
+w AS (
+  SELECT d.workbook_name, r.fiscal_year, r.quarter, r.type, r.release,
+         sum(CASE WHEN d.day < r.release THEN d.n ELSE 0 END)::BIGINT AS n_before,
+         sum(CASE WHEN d.day >= r.release THEN d.n ELSE 0 END)::BIGINT AS n_after
+  FROM daily d JOIN rel r ON d.day >= r.release - 7 AND d.day < r.release + 7
+  GROUP BY ALL)
+SELECT *, n_after - n_before AS change FROM w"""
+
 SQL = {
     "workbook_owners": WORKBOOK_OWNERS_SQL,
     "user_directory": USER_DIRECTORY_SQL,
@@ -420,4 +444,6 @@ SQL = {
     "depth_vs_tabs": DEPTH_VS_TABS_SQL,
     "workbook_usage_summary": WORKBOOK_USAGE_SUMMARY_SQL,
     "interaction_histogram": INTERACTION_HISTOGRAM_SQL,
+    "workbook_dwell_summary": WORKBOOK_DWELL_SUMMARY_SQL,
+    "release_window_activity": RELEASE_WINDOW_ACTIVITY_SQL,
 }
