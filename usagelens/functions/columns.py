@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -65,3 +65,13 @@ def organisation(c: str | Column) -> Column:
     """Text between the first '(' and the last ')', exclusive; NULL if absent."""
     x = col(c)
     return F.when(x.rlike(r"\(.*\)"), F.regexp_extract(x, r"\((.*)\)", 1))
+
+
+def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of ``one_row`` (a global aggregate: exactly one row) to each row of ``df``.
+
+    The aggregate becomes one scalar subquery, run once and its value inlined
+    into the projection, so no join is planned and nothing is paired.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("_one")).scalar()
+    return df.select("*", *[packed[c].alias(c) for c in one_row.columns])

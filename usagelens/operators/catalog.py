@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULT_CONFIG, UsageConfig
+from usagelens.functions.columns import attach
 
 
 def publish_view_rows(log: DataFrame) -> DataFrame:
@@ -45,4 +46,4 @@ def tabs_per_workbook(tabs: DataFrame) -> DataFrame:
     """Current tabs per workbook, and the median over workbooks on every row."""
     counts = tabs.groupBy("workbook_name").agg(F.count(F.lit(1)).alias("n_views"))
     med = counts.agg(F.median("n_views").cast("double").alias("median_n_views"))
-    return counts.crossJoin(F.broadcast(med))
+    return attach(counts, med)

@@ -3,7 +3,7 @@ audiences and session depth.
 
 Each function takes the frames built by ``scoping``, ``sessions`` and
 ``catalog`` and returns a small report table. One-row results (medians,
-thresholds) join to others as broadcast one-row frames, never via collect.
+thresholds) are attached as scalar subqueries, never via collect.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULT_CONFIG, UsageConfig
-from usagelens.functions.columns import thousands
+from usagelens.functions.columns import attach, thousands
 from usagelens.operators.ranking import lump_min
 from usagelens.operators.scoping import not_cover
 from usagelens.operators.sessions import session_sizes
@@ -138,7 +138,7 @@ def view_period_totals(weekly: DataFrame, pattern: str | None = None) -> DataFra
     """Each tab's period total with the median over all tabs; optionally filtered by label."""
     totals = period_totals(weekly)
     med = totals.agg(F.median("distinct_views_period").cast("double").alias("median_period"))
-    out = totals.crossJoin(F.broadcast(med))
+    out = attach(totals, med)
     if pattern is not None:
         out = out.where(F.col("label").rlike(pattern))
     return out
@@ -166,7 +166,7 @@ def _tab_totals(weekly: DataFrame, tabs: DataFrame) -> DataFrame:
 
 def tab_utilization(weekly: DataFrame, tabs: DataFrame, rate: DataFrame) -> DataFrame:
     """Per workbook: current tabs, those at or above the threshold, and the share."""
-    joined = _tab_totals(weekly, tabs).crossJoin(F.broadcast(rate.select("min_view_rate")))
+    joined = attach(_tab_totals(weekly, tabs), rate.select("min_view_rate"))
     above = F.coalesce(F.col("distinct_views_period"), F.lit(0)) >= F.col("min_view_rate")
     out = joined.groupBy("workbook_name").agg(
         F.count(F.lit(1)).alias("n_tabs"), F.count_if(above).alias("n_above_min_view_rate")
@@ -179,7 +179,7 @@ def tab_utilization(weekly: DataFrame, tabs: DataFrame, rate: DataFrame) -> Data
 
 def tab_position_usage(weekly: DataFrame, tabs: DataFrame, rate: DataFrame) -> DataFrame:
     """Per current tab: position, period total (NULL kept on tab 1), workbook total, below threshold."""
-    joined = _tab_totals(weekly, tabs).crossJoin(F.broadcast(rate.select("min_view_rate")))
+    joined = attach(_tab_totals(weekly, tabs), rate.select("min_view_rate"))
     total = F.when(
         (F.col("tab_order") == 1) & F.col("distinct_views_period").isNull(), F.lit(None).cast("long")
     ).otherwise(F.coalesce(F.col("distinct_views_period"), F.lit(0)).cast("long"))
@@ -202,7 +202,7 @@ def popular_views_weekly(weekly: DataFrame, threshold: int = 100) -> DataFrame:
         F.max("distinct_views_period").alias("_top"),
         F.count_distinct(F.struct("workbook_name", "view_name")).alias("n_popular_views"),
     )
-    joined = popular.crossJoin(F.broadcast(stats))
+    joined = attach(popular, stats)
     pair = F.concat_ws("/", F.coalesce("workbook_name", F.lit("NA")), F.coalesce("view_name", F.lit("NA")))
     label = F.when(
         F.col("distinct_views_period") == F.col("_top"),
@@ -224,9 +224,12 @@ def release_dates(calendar: DataFrame, access: DataFrame, config: UsageConfig =
     bounds = access.agg(
         F.min(F.to_date("created_at")).alias("_lo"), F.max(F.to_date("created_at")).alias("_hi")
     )
-    rel = calendar.select(
-        "fiscal_year", "quarter", "type", F.date_add("entry_close", config.release_lag_days).alias("release")
-    ).crossJoin(F.broadcast(bounds))
+    rel = attach(
+        calendar.select(
+            "fiscal_year", "quarter", "type", F.date_add("entry_close", config.release_lag_days).alias("release")
+        ),
+        bounds,
+    )
     kept = rel.where(F.col("release").between(F.col("_lo"), F.col("_hi")))
     return (
         kept.where(F.col("type").isin("initial", "clean"))
@@ -301,7 +304,7 @@ def depth_vs_tabs(depth: DataFrame, tabs: DataFrame, config: UsageConfig = DEFAU
         F.coalesce("wkbk_tot_shts", F.lit(0)).cast("long").alias("wkbk_tot_shts"),
     )
     top = filled.agg(F.max("n_uniq_sess").alias("_top"))
-    with_top = filled.crossJoin(F.broadcast(top))
+    with_top = attach(filled, top)
     wb = F.coalesce(F.col("workbook_name"), F.lit("NA"))
     label = F.when(
         F.col("n_uniq_sess") == F.col("_top"),
