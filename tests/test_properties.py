@@ -126,3 +126,30 @@ def test_hand_log_has_expected_day(spark):
             )
         )
     ).first().day == dt.date(2026, 3, 2)
+
+
+def test_name_parser_stays_out_of_filters(spark, tiny_dir):
+    """The display-name parser runs in its own projection, never as a copied filter."""
+    for df in (heavy_plans.genuine_views(spark, tiny_dir), heavy_plans.flag_publish_views(spark, tiny_dir)):
+        conditions = [line for line in plan_text(df).splitlines() if line.startswith("Condition :")]
+        assert not any("regexp_extract" in line for line in conditions)
+
+
+def test_export_lines_are_parsed_after_the_shuffle_and_once_for_faults(spark, tiny_dir):
+    from usagelens.sources import exports
+    from usagelens.sources.tables import EXPORT_FILES, read_table
+
+    files = read_table(spark, tiny_dir, EXPORT_FILES)
+    text = plan_text(exports.export_lines(files))
+    details = text[text.index("\n(1) ") :]
+    assert details.index(") Exchange") < details.index("regexp_extract_all(line")
+    quarantine = plan_text(exports.quarantine_export_rows(files))
+    assert quarantine.count("regexp_extract_all(line") <= 2
+
+
+def test_report_plans_pair_no_rows(spark, tiny_dir):
+    frames = UsageFrames.load(spark, tiny_dir).report_tables()
+    frames["user_workbook_matrix"] = heavy_plans.user_workbook_matrix(spark, tiny_dir)
+    for name, df in frames.items():
+        text = plan_text(df)
+        assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text, name
