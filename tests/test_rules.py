@@ -386,3 +386,31 @@ def test_release_window_counts_a_week_each_side(spark):
     )
     got = [tuple(r) for r in utilization.release_window_activity(sess, releases).collect()]
     assert got == [("Sales", 2026, 2, "initial", dt.date(2026, 3, 10), 2, 2, 0)]
+
+
+def test_attach_adds_one_row_aggregate_to_every_row(spark):
+    from usagelens.functions.columns import attach
+
+    df = spark.createDataFrame([(1,), (2,), (6,)], "v bigint")
+    got = sorted(tuple(r) for r in attach(df, df.agg(F.max("v").alias("top"), F.median("v").alias("mid"))).collect())
+    assert got == [(1, 6, 2.0), (2, 6, 2.0), (6, 6, 2.0)]
+    empty = df.where(F.col("v") > 10)
+    got = [tuple(r) for r in attach(df, empty.agg(F.max("v").alias("top"))).orderBy("v").collect()]
+    assert got == [(1, None), (2, None), (6, None)]
+
+
+def test_lumping_each_column_ranks_it_over_all_rows(spark):
+    # Made-up cells: person "p" has few views in each workbook but the most in total.
+    # Each column is ranked by its own totals over all rows, ties at the cut kept.
+    cells = [("w1", "p", 3), ("w2", "p", 3), ("w3", "p", 3), ("w1", "q", 5), ("w9", "r", 8), (None, "q", 1), ("w2", None, 4)]
+    df = spark.createDataFrame(cells, "wb string, person string, views bigint")
+    got = sorted(
+        (tuple(r) for r in ranking.lump_top_n_each(df, ["wb", "person"], 1, "views").collect()), key=str
+    )
+    # Workbook totals: w1 8, w2 7, w9 8, w3 3 -> ties at the top keep w1 and w9.
+    # Person totals: p 9, r 8, q 6 -> only p is kept.
+    want = sorted(
+        [("w1", "p", 3), ("Other", "p", 3), ("Other", "p", 3), ("w1", "Other", 5), ("w9", "Other", 8), (None, "Other", 1), ("Other", None, 4)],
+        key=str,
+    )
+    assert got == want
