@@ -109,10 +109,22 @@ def test_window_partitions_are_never_global_over_events(spark, tiny_dir):
         assert "SinglePartition" not in text
 
 
-def test_ranking_sorts_only_within_equal_counts(spark):
-    df = spark.createDataFrame([(f"k{i}", i % 3) for i in range(30)], "k string, n bigint")
-    text = plan_text(ranking.pareto(df, ["k"], "n"))
-    assert "partitionby n" in text.lower().replace(" ", "") or "hashpartitioning(n" in text.lower().replace(" ", "")
+def test_many_equal_counts_are_ranked_without_one_sort_per_count(spark):
+    df = spark.range(0, 5000).selectExpr("lpad(cast(id as string), 5, '0') as k", "cast(id % 2 as bigint) as n")
+    ranked = ranking.pareto(df, ["k"], "n")
+    assert "row_number" not in plan_text(ranked)
+    got = [(r.k, r["rank"], r.share_cum) for r in ranked.orderBy("rank").collect()]
+    want = [f"{i:05d}" for i in [*range(1, 5000, 2), *range(0, 5000, 2)]]
+    assert [k for k, _, _ in got] == want
+    assert [rank for _, rank, _ in got] == list(range(1, 5001))
+    assert got[0][2] == 1 / 2500 and got[2499][2] == got[-1][2] == 1.0
+
+
+def test_wide_histograms_fill_their_empty_bins_in_blocks(spark):
+    df = spark.createDataFrame([(1,), (250_001,)], "v bigint")
+    bins = ranking.histogram(df, "v")
+    assert bins.count() == 250_001
+    assert [tuple(r) for r in bins.where("n > 0").orderBy("bin").collect()] == [(1.0, 1), (250001.0, 1)]
 
 
 def test_hand_log_has_expected_day(spark):
@@ -142,9 +154,9 @@ def test_export_lines_are_parsed_after_the_shuffle_and_once_for_faults(spark, ti
     files = read_table(spark, tiny_dir, EXPORT_FILES)
     text = plan_text(exports.export_lines(files))
     details = text[text.index("\n(1) ") :]
-    assert details.index(") Exchange") < details.index("regexp_extract_all(line")
+    assert details.index(") Exchange") < details.index("regexp_extract_all(concat(,, line")
     quarantine = plan_text(exports.quarantine_export_rows(files))
-    assert quarantine.count("regexp_extract_all(line") <= 2
+    assert quarantine.count("regexp_extract_all(concat(,, line") <= 2
 
 
 def test_report_plans_pair_no_rows(spark, tiny_dir):

@@ -414,3 +414,62 @@ def test_lumping_each_column_ranks_it_over_all_rows(spark):
         key=str,
     )
     assert got == want
+
+
+def test_event_filters_keep_what_passes_all_of_them(spark):
+    df = log(
+        spark,
+        [
+            {"hist_event_id": 1, "created_at": dt.datetime(2026, 3, 2), "view_name": None},
+            {"hist_event_id": 2, "created_at": dt.datetime(2026, 3, 2, 23, 59, 59), "view_name": "Annex"},
+            {"hist_event_id": 3, "created_at": dt.datetime(2026, 3, 3), "user_name": None},
+            {"hist_event_id": 4, "created_at": None},
+        ],
+    )
+
+    def ids(**filters):
+        return sorted(r.hist_event_id for r in daily.filter_events(df, **filters).collect())
+
+    assert ids() == [1, 2, 3, 4]
+    assert ids(exclude_views=["Annex"]) == [1, 3, 4]
+    assert ids(on="2026-03-02") == [1, 2]
+    assert ids(since="2026-03-03") == [3]
+    assert 3 not in ids(users=[r.user_name for r in df.collect() if r.user_name])
+    assert ids(types=[]) == []
+
+
+def test_rows_of_unknown_owner_stay_on_request(spark):
+    df = spark.createDataFrame([(1, True), (2, False), (3, None)], "id int, is_workbook_owner boolean")
+    assert [r.id for r in scoping.exclude_owner(df).collect()] == [2]
+    assert [r.id for r in scoping.exclude_owner(df, keep_unknown=True).collect()] == [2, 3]
+
+
+def test_a_tab_that_only_its_owner_opened_is_listed_with_zero(spark):
+    from usagelens.plans.distribution import reach_frames
+
+    df = log(
+        spark,
+        [
+            publish("Sales", "ann", 0, view_name="Summary"),
+            {"created_at": at(100), "workbook_name": "Sales", "user_name": "ann", "view_name": "Old"},
+            {"created_at": at(200), "workbook_name": "Sales", "user_name": "bob", "view_name": "Map"},
+        ],
+    )
+    got = {r.view_name: (r.n_unique_views, r.n_unique_users) for r in reach_frames(df).collect()}
+    assert got["Old"] == (0, 0) and got["Map"] == (1, 1)
+
+
+def test_events_are_numbered_in_time_order(spark, tiny_dir):
+    from usagelens.plans import daily as daily_plans
+
+    rows = daily_plans.order_report(spark, tiny_dir).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r.created_at is None, r.created_at or at(0), r.hist_event_id) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_usage_report_stores_its_nineteen_tables(spark, tiny_dir, tmp_path):
+    from usagelens.plans import usage
+
+    tables = {r[0] for r in usage.usage_report(spark, tiny_dir, str(tmp_path)).collect()}
+    assert len(tables) == 19 and not tables & {"workbook_dwell_summary", "release_window_activity"}

@@ -24,43 +24,11 @@ def in_list(c: str | Column, values: Iterable[str]) -> Column:
     return F.coalesce(col(c).isin(values), F.lit(False))
 
 
-def matches(c: str | Column, pattern: str) -> Column:
-    """True if the text contains a match of the Java regex; NULL for NULL text."""
-    return col(c).rlike(pattern)
-
-
-def utc_day(c: str | Column) -> Column:
-    """The calendar day of a timestamp (the session runs in UTC)."""
-    return F.to_date(col(c))
-
-
-def monday_week(day: str | Column) -> Column:
-    """The Monday on or before a date."""
-    return F.date_trunc("week", col(day)).cast("date")
-
-
-def day_start(day: str | Column) -> Column:
-    """Midnight at the start of a date, as a timestamp."""
-    return F.to_timestamp(col(day))
-
-
-def seconds_between(later: str | Column, earlier: str | Column) -> Column:
-    return F.unix_seconds(col(later)) - F.unix_seconds(col(earlier))
-
-
 def thousands(c: str | Column) -> Column:
     """Whole number with comma thousands separators, e.g. 1,234."""
     return F.format_number(col(c).cast("long"), 0)
 
 
-def null_safe_equal_all(left, right, keys: Iterable[str]) -> Column:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def organisation(c: str | Column) -> Column:
     """Text between the first '(' and the last ')', exclusive; NULL if absent."""
     x = col(c)

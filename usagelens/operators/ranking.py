@@ -10,11 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import os
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagelens.sources.tables import work_dir
+
 OTHER = "Other"
 
+BINS_PER_BLOCK = 100_000
+
 
 def competition_rank(df: DataFrame, value: str, rank_col: str = "rank", by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows (of the same ``by`` group) with a strictly greater ``value``.
@@ -34,13 +40,33 @@ def competition_rank(df: DataFrame, value: str, rank_col: str = "rank", by: Sequ
     return df.join(ranks, cond).drop("_v", *[f"_by_{k}" for k in by])
 
 
+def numbered(df: DataFrame, order: Sequence[Column], number: str, out_dir: str | None = None) -> DataFrame:
+    """Add ``number`` = 1, 2, ... in ``order`` over all rows, and store the rows in that order.
+
+    Rows are range-partitioned and sorted, so equal leading values still
+    spread over tasks; each partition then starts after the rows of those
+    before it, which takes one count per partition.
+    """
+    spark = df.sparkSession
+    path = os.path.join(out_dir or work_dir(spark, "numbered"), "rows")
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the partition above bit 33 and the row within it below.
+    ordered.withColumn("_at", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path).withColumn("_part", F.shiftright("_at", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    starts = starts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    position = F.col("_before") + F.col("_at") - F.shiftleft("_part", 33) + 1
+    return stored.join(F.broadcast(starts), "_part").withColumn(number, position).drop("_part", "_at", "_before")
+
+
 def pareto(df: DataFrame, keys: Sequence[str], n: str = "n") -> DataFrame:
     """Add ``rank``, ``share`` and ``share_cum`` to one row per category.
 
     Rank orders by ``n`` descending, then the keys ascending with NULLs last;
     ``share`` is n over the grand total and ``share_cum`` the running share up
     to this rank (the last is exactly 1). Offsets come from the per-value
-    table; rows are only ordered within equal ``n``.
+    table, so many categories with the same ``n`` are ranked by several tasks.
     """
     per_value = df.groupBy(n).agg(F.count(F.lit(1)).alias("_cnt"))
     above = Window.orderBy(F.col(n).desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -51,12 +77,11 @@ def pareto(df: DataFrame, keys: Sequence[str], n: str = "n") -> DataFrame:
         F.coalesce(F.sum(F.col(n) * F.col("_cnt")).over(above), F.lit(0)).alias("_sum_above"),
         F.sum(F.col(n) * F.col("_cnt")).over(everything).alias("_total"),
     )
-    within = Window.partitionBy(n).orderBy(*[F.col(k).asc_nulls_last() for k in keys])
-    ranked = df.withColumn("_within", F.row_number().over(within))
-    joined = ranked.join(per_value, ranked[n] == per_value["_n"])
+    ranked = numbered(df, [F.col(n).desc(), *[F.col(k).asc_nulls_last() for k in keys]], "_rank")
+    joined = ranked.join(per_value, ranked[n] == per_value["_n"]).withColumn("_within", F.col("_rank") - F.col("_cats_above"))
     return joined.select(
         *df.columns,
-        (F.col("_cats_above") + F.col("_within")).cast("long").alias("rank"),
+        F.col("_rank").alias("rank"),
         F.try_divide(F.col(n).cast("double"), F.col("_total").cast("double")).alias("share"),
         F.try_divide(
             (F.col("_sum_above") + F.col(n) * F.col("_within")).cast("double"),
@@ -123,12 +148,17 @@ def histogram(df: DataFrame, value: str, width: float = 1.0, measure: str | None
     """Frequency table of ``value`` in bins centred on multiples of ``width``.
 
     Value v falls in bin round(v / width) * width (half to even). One row per
-    bin from the smallest to the greatest occupied bin, empty bins with n = 0.
+    bin from the smallest to the greatest occupied bin, empty bins with n = 0;
+    bins are made in blocks, so a wide range spreads over tasks.
     """
     idx = F.bround(F.col(value).cast("double") / F.lit(float(width))).cast("long")
     counts = df.where(F.col(value).isNotNull()).groupBy(idx.alias("_k")).agg(F.count(F.lit(1)).alias("n"))
     bounds = counts.agg(F.min("_k").alias("_lo"), F.max("_k").alias("_hi"))
-    bins = bounds.where(F.col("_lo").isNotNull()).select(F.explode(F.sequence("_lo", "_hi")).alias("_k"))
+    blocks = bounds.where(F.col("_lo").isNotNull()).select(
+        "_hi", F.explode(F.sequence("_lo", "_hi", F.lit(BINS_PER_BLOCK))).alias("_first")
+    )
+    last = F.least(F.col("_first") + BINS_PER_BLOCK - 1, F.col("_hi"))
+    bins = blocks.repartition("_first").select(F.explode(F.sequence("_first", last)).alias("_k"))
     out = bins.join(counts, "_k", "left").select(
         (F.col("_k") * F.lit(float(width))).cast("double").alias("bin"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),

@@ -150,9 +150,13 @@ def not_cover(config: UsageConfig = DEFAULT_CONFIG):
     return F.coalesce(~F.col("view_name").rlike(config.cover_pattern), F.lit(False))
 
 
-def exclude_owner(df: DataFrame) -> DataFrame:
-    """Keep rows whose user is known not to own the workbook (NULL drops)."""
-    return df.where(F.coalesce(~F.col("is_workbook_owner"), F.lit(False)))
+def exclude_owner(df: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """Keep rows whose user does not own the workbook.
+
+    Where that is unknown (no publish in the log, or no user) the flag is NULL;
+    such rows stay with ``keep_unknown`` and go without it.
+    """
+    return df.where(F.coalesce(~F.col("is_workbook_owner"), F.lit(keep_unknown)))
 
 
 def scoped_log(

@@ -46,8 +46,8 @@ def daily_sessions(sessions: DataFrame) -> DataFrame:
 
 def view_interactions(unique_views: DataFrame, tabs: DataFrame, exclude_owner: bool = False) -> DataFrame:
     """Debounced opens per (workbook, tab); current tabs never opened show 0."""
-    rows = unique_views.where(not_owner()) if exclude_owner else unique_views
-    counts = rows.groupBy("workbook_name", "view_name").agg(F.count_if("unique_view").alias("n_unique_views"))
+    counted = F.col("unique_view") & not_owner() if exclude_owner else F.col("unique_view")
+    counts = unique_views.groupBy("workbook_name", "view_name").agg(F.count_if(counted).alias("n_unique_views"))
     joined = full_outer_on(counts, tabs.select("workbook_name", "view_name"), ["workbook_name", "view_name"])
     return joined.select(
         "workbook_name", "view_name", F.coalesce("n_unique_views", F.lit(0)).cast("long").alias("n_unique_views")

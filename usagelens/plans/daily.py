@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from usagelens.operators import daily
+from usagelens.operators import daily, people, ranking
 from usagelens.operators.sessions import session_sizes
 from usagelens.plans.usage import UsageFrames
 from usagelens.sources.sinks import write_tables
@@ -15,6 +17,22 @@ from usagelens.sources.tables import UsageTables, work_dir
 # The workbook whose tabs the trend chart follows by default: the busiest one.
 TREND_WORKBOOK = "Program Results Explorer"
 
+# Time first, then the event id, then the rest, so that no two events tie.
+EVENT_ORDER = (
+    "created_at",
+    "hist_event_id",
+    "action_type",
+    "event_type_name",
+    "project_name",
+    "workbook_name",
+    "view_name",
+    "datasource_name",
+    "user_name",
+    "friendly_name",
+    "user_login_at",
+    "user_logout_at",
+)
+
 
 def _log(spark: SparkSession, table_dir: str) -> DataFrame:
     return UsageTables.load(spark, table_dir).usage_log
@@ -30,8 +48,8 @@ def find_workbooks(
     return daily.find_workbooks(_log(spark, table_dir), pattern, user)
 
 
-def daily_workbook_users(spark: SparkSession, table_dir: str) -> DataFrame:
-    return daily.daily_workbook_users(_log(spark, table_dir))
+def daily_workbook_users(spark: SparkSession, table_dir: str, since: str | None = None) -> DataFrame:
+    return daily.daily_workbook_users(_log(spark, table_dir), since)
 
 
 def workbook_total_views(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -42,13 +60,40 @@ def top_workbooks_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     return daily.top_workbooks_daily(daily.daily_workbook_users(_log(spark, table_dir)))
 
 
-def daily_view_users(spark: SparkSession, table_dir: str) -> DataFrame:
-    return daily.daily_view_users(_log(spark, table_dir))
+def daily_view_users(spark: SparkSession, table_dir: str, since: str | None = None) -> DataFrame:
+    return daily.daily_view_users(_log(spark, table_dir), since)
 
 
-def view_activity_trend(spark: SparkSession, table_dir: str, workbook: str = TREND_WORKBOOK) -> DataFrame:
+def view_activity_trend(
+    spark: SparkSession, table_dir: str, workbook: str = TREND_WORKBOOK, exclude_views: Iterable[str] = ()
+) -> DataFrame:
     t = UsageTables.load(spark, table_dir)
-    return daily.view_activity_trend(daily.daily_view_users(t.usage_log), t.release_calendar, workbook)
+    # Only this workbook's rows are counted, not the whole log's.
+    users = daily.daily_view_users(daily.filter_events(t.usage_log, workbooks=[workbook]))
+    return daily.view_activity_trend(users, t.release_calendar, workbook, exclude_views)
+
+
+def filter_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tab opens of the busiest workbook since September, without two reference tabs."""
+    return daily.filter_events(
+        _log(spark, table_dir),
+        types=["Access View"],
+        workbooks=[TREND_WORKBOOK],
+        exclude_views=["Glossary", "Annex"],
+        since="2026-09-01",
+    )
+
+
+def order_report(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the de-duplicated events in time order, numbered from 1."""
+    events = people.dedupe_events(_log(spark, table_dir))
+    ordered = ranking.numbered(
+        events,
+        [F.col(c).asc_nulls_last() for c in EVENT_ORDER],
+        "position",
+        out_dir or work_dir(spark, "order_report"),
+    )
+    return ordered.select("position", *events.columns)
 
 
 def workbook_daily_trend(spark: SparkSession, table_dir: str) -> DataFrame:

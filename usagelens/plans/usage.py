@@ -106,10 +106,6 @@ class UsageFrames:
             "session_depth_overall": u.session_depth_overall(self.access, self.config),
             "depth_vs_tabs": u.depth_vs_tabs(self.depth, self.tabs, self.config),
             "dwell_times": sessions.dwell_times(self.access),
-            "workbook_dwell_summary": sessions.dwell_summary(sessions.dwell_times(self.access), self.config),
-            "release_window_activity": utilization.release_window_activity(
-                self.sessions, utilization.release_dates(self.tables.release_calendar, self.access, self.config)
-            ),
         }
 
 
@@ -161,6 +157,11 @@ def access_events(spark: SparkSession, table_dir: str) -> DataFrame:
     return UsageFrames.load(spark, table_dir).access
 
 
+def exclude_owner(spark: SparkSession, table_dir: str, keep_unknown: bool = True) -> DataFrame:
+    """Access rows without the owners' own, workbooks of unknown owner included."""
+    return scoping.exclude_owner(UsageFrames.load(spark, table_dir).access, keep_unknown)
+
+
 def classify_audience(spark: SparkSession, table_dir: str) -> DataFrame:
     f = UsageFrames.load(spark, table_dir)
     return sessions.classify_audience(f.access, f.config)

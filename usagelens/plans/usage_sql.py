@@ -145,9 +145,11 @@ reach_opens AS (
   FROM (SELECT DISTINCT project_name, workbook_name, user_name, friendly_name, view_name, created_at, is_workbook_owner
         FROM owned WHERE event_type_name = 'Access View' AND created_at IS NOT NULL) AS o),
 reach_counts AS (
-  SELECT workbook_name, view_name, count(*) AS n_unique_views,
-         count(DISTINCT coalesce(user_name, chr(0))) AS n_unique_users
-  FROM reach_opens WHERE unique_view AND coalesce(NOT is_workbook_owner, false) GROUP BY ALL),
+  SELECT workbook_name, view_name,
+         count(*) FILTER (WHERE unique_view AND coalesce(NOT is_workbook_owner, false)) AS n_unique_views,
+         count(DISTINCT coalesce(user_name, chr(0)))
+           FILTER (WHERE unique_view AND coalesce(NOT is_workbook_owner, false)) AS n_unique_users
+  FROM reach_opens GROUP BY ALL),
 reach_tabs AS (
   SELECT DISTINCT workbook_name, view_name FROM usage_log
   WHERE event_type_name = 'Publish View' AND view_name IS NOT NULL),

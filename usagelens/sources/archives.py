@@ -36,7 +36,7 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, modified, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for member in archive.namelist():
-                    if member.endswith("/"):
+                    if not member.lower().endswith(".csv"):
                         continue
                     with archive.open(member) as raw:
                         text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
