@@ -19,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.components import connected_components
@@ -73,14 +73,18 @@ def _band_keys(shingles: np.ndarray) -> np.ndarray:
     return gram_hashes(numbered.ravel(), BAND_VALUES + 1)[:: BAND_VALUES + 1].view(np.int64)
 
 
-@F.arrow_udf("struct<content:binary,bands:array<bigint>>")
-def _signature(texts: pa.Array) -> pa.Array:
+def signature(text: str) -> Column:
     """A digest of the shingle set and the keys of its bands; NULL without words."""
-    rows = [
-        {"content": hashlib.blake2b(found.tobytes(), digest_size=16).digest(), "bands": _band_keys(found)} if len(found) else None
-        for found in shingle_sets(texts)
-    ]
-    return pa.array(rows, pa.struct([("content", pa.binary()), ("bands", pa.list_(pa.int64()))]))
+
+    @F.arrow_udf("struct<content:binary,bands:array<bigint>>")
+    def sign(texts: pa.Array) -> pa.Array:
+        rows = [
+            {"content": hashlib.blake2b(found.tobytes(), digest_size=16).digest(), "bands": _band_keys(found)} if len(found) else None
+            for found in shingle_sets(texts)
+        ]
+        return pa.array(rows, pa.struct([("content", pa.binary()), ("bands", pa.list_(pa.int64()))]))
+
+    return sign(text)
 
 
 def fewest_matches(compared: int, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> int:
@@ -167,7 +171,7 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, block_
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     signed_path, class_path = work_dir(spark, "signatures"), work_dir(spark, "shingle-sets")
-    documents.select("doc_id", F.xxhash64("text").alias("text_key"), _signature("text").alias("signature")).select(
+    documents.select("doc_id", F.xxhash64("text").alias("text_key"), signature("text").alias("signature")).select(
         "doc_id", "text_key", "signature.*"
     ).write.parquet(signed_path)
     signed = spark.read.parquet(signed_path)
