@@ -51,7 +51,7 @@ def numbered(df: DataFrame, order: Sequence[Column], number: str, out_dir: str |
     path = os.path.join(out_dir or work_dir(spark, "numbered"), "rows")
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     # The id holds the partition above bit 33 and the row within it below.
-    ordered.withColumn("_at", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    ordered.withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
     stored = spark.read.parquet(path).withColumn("_part", F.shiftright("_at", 33))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -77,7 +77,7 @@ def heavy_usage_report(spark: SparkSession, table_dir: str, out_dir: str | None
     """Build genuine views once, store them, and store every ranking; returns the manifest."""
     out_dir = out_dir or work_dir(spark, "heavy_usage_report")
     genuine_path = os.path.join(out_dir, "_stage", "genuine_views")
-    genuine_frame(UsageTables.load(spark, table_dir)).write.mode("overwrite").parquet(genuine_path)
+    genuine_frame(UsageTables.load(spark, table_dir)).write.parquet(genuine_path)
     genuine = spark.read.parquet(genuine_path)
     users = heavy.pareto_users(genuine)
     per_cell = heavy.user_workbook_views(genuine)
