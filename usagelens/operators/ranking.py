@@ -144,6 +144,21 @@ def lump_min(df: DataFrame, column: str, minimum: int) -> DataFrame:
     ).drop("_small", "_is_small")
 
 
+def rank_categories(
+    df: DataFrame, category: str, measure: Column, descending: bool = False, first: Column | None = None
+) -> DataFrame:
+    """The order in which a chart shows its categories: ``category``, ``measure`` and ``position``.
+
+    ``measure`` is an aggregate over a category's rows. Ties go by name; a
+    category for which the aggregate ``first`` is true comes before all others.
+    """
+    pinned = F.lit(False) if first is None else F.coalesce(first, F.lit(False))
+    totals = df.groupBy(F.col(category).alias("category")).agg(measure.cast("long").alias("measure"), pinned.alias("_first"))
+    by_measure = F.col("measure").desc() if descending else F.col("measure").asc()
+    order = Window.orderBy(F.col("_first").desc(), by_measure, "category")
+    return totals.withColumn("position", F.row_number().over(order).cast("long")).drop("_first")
+
+
 def histogram(df: DataFrame, value: str, width: float = 1.0, measure: str | None = None) -> DataFrame:
     """Frequency table of ``value`` in bins centred on multiples of ``width``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,3 +49,11 @@ def trailing_mean(df: DataFrame, keys: Sequence[str], order: str, value: str, ou
         out,
         F.when(F.row_number().over(w) < k, F.lit(0.0)).otherwise(F.avg(F.col(value).cast("double")).over(frame)),
     )
+
+
+def fill_down_up(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str) -> DataFrame:
+    """Replace NULLs of ``value`` by the last value before them, or else by the first one after."""
+    rows = Window.partitionBy(*keys).orderBy(*order)
+    before = F.last(value, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first(value, ignorenulls=True).over(rows.rowsBetween(0, Window.unboundedFollowing))
+    return df.withColumn(value, F.coalesce(before, after))

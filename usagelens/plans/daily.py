@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.operators import daily, people, ranking
+from usagelens.operators import catalog, daily, people, ranking
 from usagelens.operators.sessions import session_sizes
 from usagelens.plans.usage import UsageFrames
 from usagelens.sources.sinks import write_tables
@@ -100,6 +100,18 @@ def workbook_daily_trend(spark: SparkSession, table_dir: str) -> DataFrame:
     return daily.workbook_daily_trend(daily.daily_workbook_users(_log(spark, table_dir)))
 
 
+def tab_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which tabs each publish of a workbook added, kept or removed."""
+    return catalog.tab_history(catalog.workbook_versions(_log(spark, table_dir)))
+
+
+def fill_down_up(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Daily users of every workbook beside the number of tabs it had, to see whether more tabs help."""
+    log = _log(spark, table_dir)
+    trend = daily.workbook_daily_trend(daily.daily_workbook_users(log))
+    return daily.daily_users_and_tabs(trend, catalog.workbook_versions(log))
+
+
 def approx_daily_workbook_users(spark: SparkSession, table_dir: str) -> DataFrame:
     return daily.approx_daily_workbook_users(_log(spark, table_dir))
 

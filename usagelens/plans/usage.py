@@ -314,11 +314,11 @@ def usage_report(spark: SparkSession, table_dir: str, out_dir: str | None = None
     3. every report table, written as concurrent jobs.
     """
     out_dir = out_dir or work_dir(spark, "usage_report")
-    f = _stage(spark, UsageFrames.load(spark, table_dir), out_dir)
+    f = staged_frames(spark, UsageFrames.load(spark, table_dir), out_dir)
     return write_tables(f.report_tables(), out_dir)
 
 
-def _stage(spark: SparkSession, f: UsageFrames, out_dir: str) -> UsageFrames:
+def staged_frames(spark: SparkSession, f: UsageFrames, out_dir: str) -> UsageFrames:
     """Materialise the scoped log, the flagged access rows and the shared small frames."""
     import os
 
