@@ -252,3 +252,31 @@ def genuine_views(
         & ~(F.col("is_data_comm") & F.col("is_qc_window"))
     )
     return flagged.where(keep).select(*EVENT_COLUMNS, "name_full", "is_data_comm")
+
+
+def user_dimension(log: DataFrame, locations: DataFrame, divisions: DataFrame) -> DataFrame:
+    """One row per lower-cased handle of the log or a lookup, with its user type and division.
+
+    A handle listed with several types or divisions gets NULL for it and is
+    marked, so a join to this table never multiplies rows.
+    """
+    handle = F.lower("user_name").alias("user_name")
+    entries = (
+        log.select(handle, F.lit(True).alias("in_log"))
+        .unionByName(locations.select(handle, "user_type"), allowMissingColumns=True)
+        .unionByName(divisions.select(handle, "division"), allowMissingColumns=True)
+    )
+    people = entries.where("user_name is not null").groupBy("user_name").agg(
+        F.min("user_type").alias("_type"),
+        F.min("division").alias("_division"),
+        F.coalesce(F.min("user_type") < F.max("user_type"), F.lit(False)).alias("_types"),
+        F.coalesce(F.min("division") < F.max("division"), F.lit(False)).alias("_divisions"),
+        F.coalesce(F.max("in_log"), F.lit(False)).alias("in_log"),
+    )
+    return people.select(
+        "user_name",
+        F.when(~F.col("_types"), F.col("_type")).alias("user_type"),
+        F.when(~F.col("_divisions"), F.col("_division")).alias("user_hq_div"),
+        (F.col("_types") | F.col("_divisions")).alias("has_conflict"),
+        "in_log",
+    )

@@ -59,9 +59,10 @@ class UsageTables:
     release_calendar: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, table_dir: str) -> "UsageTables":
+    def load(cls, spark: SparkSession, table_dir: str, usage_log: DataFrame | None = None) -> "UsageTables":
+        """The tables of a folder; ``usage_log`` takes the place of the stored log."""
         return cls(
-            usage_log=read_table(spark, table_dir, USAGE_LOG),
+            usage_log=read_table(spark, table_dir, USAGE_LOG) if usage_log is None else usage_log,
             user_locations=read_table(spark, table_dir, USER_LOCATIONS),
             user_divisions=read_table(spark, table_dir, USER_DIVISIONS),
             team_rosters=read_table(spark, table_dir, TEAM_ROSTERS),
