@@ -37,10 +37,9 @@ placed AS (
 steps AS (
   SELECT workbook_name, 'enter' AS step, NULL AS from_view, view_name AS to_view FROM placed WHERE place = 1
   UNION ALL SELECT workbook_name, 'move', view_name, following FROM placed WHERE place < n
-  UNION ALL SELECT workbook_name, 'exit', view_name, NULL FROM placed WHERE place = n)
-SELECT workbook_name, step, from_view, to_view, count(*) AS n,
-       count(*) / sum(count(*)) OVER (PARTITION BY workbook_name, step = 'enter', from_view) AS share
-FROM steps GROUP BY ALL"""
+  UNION ALL SELECT workbook_name, 'exit', view_name, NULL FROM placed WHERE place = n),
+counted AS (SELECT workbook_name, step, from_view, to_view, count(*) AS n FROM steps GROUP BY ALL)
+SELECT *, n / sum(n) OVER (PARTITION BY workbook_name, step = 'enter', from_view) AS share FROM counted"""
 
 USER_COHORTS_SQL = """
 WITH a AS (
