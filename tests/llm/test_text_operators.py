@@ -134,6 +134,14 @@ def test_later_copies_of_three_lines_go(spark):
     assert got == {1: "a\nb\nc\nd", 2: "x\ny", 3: "a\nb", 4: None, 5: "p\nq", 6: "\n\n\n\n"}
 
 
+def test_later_copies_of_short_texts_go(spark):
+    line = words(0, 60)
+    rows = [(1, line), (2, line), (3, f"{line}\nb"), (4, f"{line}\nb"), (5, f"x\n{line}\ny"), (6, " "), (7, " "), (8, line), (8, "other\nown\nlines")]
+    got = [tuple(r) for r in remove_repeated_lines(spark.createDataFrame(rows, DOCUMENTS)).orderBy("doc_id", "n_lines").collect()]
+    changed = {1: ("", 1, [0]), 3: ("", 2, [0, 1]), 7: ("", 1, [0])}
+    assert got == [(i, *changed.get(k, (text, text.count("\n") + 1, []))) for k, (i, text) in enumerate(rows)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = dict(tuple(r) for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
