@@ -24,8 +24,14 @@ def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
-    """Drop texts without letters and those that fit two languages nearly as well."""
-    named = identify_languages(documents, fit_languages(documents))
+    """Drop texts without letters and those that fit two languages nearly as well.
+
+    Where no text is labelled with its language, only those without letters go.
+    """
+    model = fit_languages(documents)
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    named = identify_languages(documents, model)
     return named.where("lang_pred <> 'und' and not lang_ambiguous").select(*documents.columns)
 
 

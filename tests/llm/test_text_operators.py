@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from usagelens.llm import byte_bpe, token_counts, token_files
 from usagelens.llm.components import connected_components
 from usagelens.llm.content_sort import exact_duplicates
@@ -186,3 +187,11 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert find_benchmark_passages(empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
     token_files.write_token_files(empty, str(tmp_path / "empty"), token_files.read_tokenizer())
     assert token_files.read_token_files(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_texts_stay_where_no_language_is_labelled(spark, tmp_path):
+    rows = [(1, "A clean text.", None), (2, None, "en"), (3, "12 + 3", None), (4, "", None), (5, "日本", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, frame, str(tmp_path))
+    assert kept.columns == frame.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 5]
