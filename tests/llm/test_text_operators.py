@@ -75,6 +75,23 @@ def test_an_edit_encodes_only_what_it_touches(encoding):
     assert 0 < tree.chars_encoded < 2000
 
 
+def test_later_edits_start_from_the_leaves(spark, encoding):
+    # The addresses are made up for the test.
+    rows = [(1, f"{words(0, 900)} ann@example.org {words(0, 900)}"), (2, None), (3, "bob@example.org")]
+    ranks = byte_bpe.read_ranks()
+    first = token_counts.count_with_edits(spark.createDataFrame(rows, DOCUMENTS), token_counts.email_edits, ranks)
+    held = first.selectExpr("doc_id", "token_counts.text_after text", "token_counts.leaves_after leaves").collect()
+    for row in held:
+        tree = token_counts.TokenTree(row.text, lambda part: len(encoding.encode_ordinary(part)), row.leaves)
+        assert tree.chars_encoded == 0 or not row.text
+        tree.edit(0, min(1, len(row.text)), "new")
+        assert tree.chars_encoded < 2000 and tree.n_tokens == len(encoding.encode_ordinary(tree.text))
+    # Made-up counts show that the column is used; leaves of another text are not.
+    again = spark.createDataFrame([(1, "one two", [7, 50]), (2, "one two", [6, 50]), (3, "one two", None)], f"{DOCUMENTS}, leaves array<int>")
+    counted = token_counts.count_with_edits(again, token_counts.email_edits, ranks, leaves="leaves").orderBy("doc_id")
+    assert [r.n_tokens for r in counted.select("token_counts.n_tokens").collect()] == [50, 2, 2]
+
+
 def test_token_files_hold_every_id_in_document_order(spark, tmp_path):
     random_ = random.Random(5)
     texts = {i: random_text(random_, 3000 if i % 50 == 0 else 40) for i in range(300)} | {300: None, 301: ""}

@@ -4,7 +4,8 @@ Each document keeps a segment tree: its leaves are stretches of text of a few
 hundred characters that begin and end where a match of the split pattern
 surely ends, and every node holds the characters and tokens below it. An edit
 encodes only the leaves it touches, and a neighbour whose border the edit has
-made unsure, then updates the sums above them.
+made unsure, then updates the sums above them. The leaves are returned with the
+counts, so that later edits start from them.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ LONGEST_LEAF = 16  # times LEAF_CHARS, from which an edited leaf is cut anew
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 EMAIL_MARK = "[email]"
 
-COUNTS = "struct<n_tokens:bigint,n_edits:bigint,n_tokens_after:bigint,chars_encoded_again:bigint,text_after:string>"
+COUNTS = "struct<n_tokens:bigint,n_edits:bigint,n_tokens_after:bigint,chars_encoded_again:bigint,text_after:string,leaves_after:array<int>>"
 _COUNTS_ARROW = pa.struct(
     [(name, pa.int64()) for name in ("n_tokens", "n_edits", "n_tokens_after", "chars_encoded_again")]
-    + [("text_after", pa.string())]
+    + [("text_after", pa.string()), ("leaves_after", pa.list_(pa.int32()))]
 )
 
 # Replace the characters from start to end by a text.
@@ -37,16 +38,28 @@ Edit = tuple[int, int, str]
 
 
 class TokenTree:
-    """The text of one document with a segment tree of its character and token counts."""
+    """The text of one document with a segment tree of its character and token counts.
 
-    def __init__(self, text: str, count: Callable[[str], int]):
+    ``leaves`` of an earlier tree of the same text save encoding it; those that
+    do not add up to the text's length are not used.
+    """
+
+    def __init__(self, text: str, count: Callable[[str], int], leaves: list[int] | None = None):
         self.text, self.count, self.chars_encoded = text, count, 0
-        self._build([self._leaf(part) for part in self._cut(text)])
+        if leaves and sum(leaves[::2]) == len(text):
+            self._build(list(zip(leaves[::2], leaves[1::2])))
+        else:
+            self._build([self._leaf(part) for part in self._cut(text)])
 
     @property
     def n_tokens(self) -> int:
         return self.tokens[1]
 
+    @property
+    def leaves(self) -> list[int]:
+        """Characters and tokens of each leaf that has any, as one flat list."""
+        return [n for leaf in zip(self.chars[self.width :], self.tokens[self.width :]) if leaf[0] for n in leaf]
+
     def edit(self, start: int, end: int, replacement: str) -> None:
         first, begin = self._find(start)
         last, last_begin = self._find(max(start, end - 1))
@@ -116,35 +129,42 @@ def email_edits(text: str) -> list[Edit]:
     return [(match.start(), match.end(), EMAIL_MARK) for match in EMAIL.finditer(text)]
 
 
-def count_with_edits(documents: DataFrame, edits: Callable[[str], list[Edit]], ranks: bytes) -> DataFrame:
+def count_with_edits(
+    documents: DataFrame, edits: Callable[[str], list[Edit]], ranks: bytes, leaves: str | None = None
+) -> DataFrame:
     """``documents`` with ``token_counts``: tokens before and after its edits, and the edited text.
 
     ``edits`` names the changes to a text as (start, end, replacement), in
     characters of the text as it was; they may not overlap.
 
+    For further edits, pass ``text_after`` as ``text`` and name the column that
+    holds ``leaves_after`` as ``leaves``: only what the edits touch is encoded.
+    Rows where it is NULL are encoded whole.
+
     NULL counts as the empty text, which has no tokens. One row per row of the
     input, repeated ones too; further columns pass through, and a column named
     ``token_counts`` is replaced.
     """
 
     @F.arrow_udf(COUNTS)
-    def counts(texts: pa.Array) -> pa.Array:
+    def counts(texts: pa.Array, held: pa.Array) -> pa.Array:
         encoding = load_encoding(ranks)
         out = []
-        for value in texts:
-            tree = TokenTree(value.as_py() or "", lambda part: len(encoding.encode_ordinary(part)))
+        for value, known in zip(texts, held):
+            tree = TokenTree(value.as_py() or "", lambda part: len(encoding.encode_ordinary(part)), known.as_py())
             before, tree.chars_encoded = tree.n_tokens, 0
             changes = sorted(edits(tree.text), reverse=True)  # from the end, so that positions stay right
             for change in changes:
                 tree.edit(*change)
-            out.append((before, len(changes), tree.n_tokens, tree.chars_encoded, tree.text))
+            out.append((before, len(changes), tree.n_tokens, tree.chars_encoded, tree.text, tree.leaves))
         return pa.array([dict(zip(_COUNTS_ARROW.names, row)) for row in out], _COUNTS_ARROW)
 
-    return documents.withColumn("token_counts", counts("text"))
+    known = F.col(leaves) if leaves else F.lit(None).cast("array<int>")
+    return documents.withColumn("token_counts", counts("text", known))
 
 
 def tokens_after_redaction(spark: SparkSession, table_dir: str) -> DataFrame:
     """Token count of every document before and after its e-mail addresses are masked."""
     documents = read_corpus_table(spark, table_dir, "documents").select("doc_id", "text")
     counted = count_with_edits(documents, email_edits, read_ranks())
-    return counted.select("doc_id", "token_counts.*").drop("text_after")
+    return counted.select("doc_id", "token_counts.*").drop("text_after", "leaves_after")
