@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from usagelens.llm import language_id, quality, toxicity
 from usagelens.llm.text import text_chunks
@@ -34,6 +35,20 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in none.collect()} == {"und"}
 
 
+@pytest.mark.parametrize("tiny", ["", "o", "ok", "oké"])
+def test_tables_of_one_tiny_text(spark, tiny):
+    random_ = random.Random(8)
+    rows = [(i, prose(random_, "aa", 9), "aa") for i in range(5)] + [(9, tiny, "bb")]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    one = spark.createDataFrame([(tiny,)], "text string")
+    assert language_id.identify_languages(one, model).first().lang_pred in ("aa", "bb", "und")
+    toxic = toxicity.train([tiny, prose(random_, "aa", 9)], np.array([1, 0]))
+    assert 0 <= toxicity.score_toxicity(one, toxic).first().toxicity <= 1
+    parts = [quality.shape_features(data, offsets) for _, _, data, offsets in text_chunks(pa.array([tiny] * 4))]
+    judged = quality.train(np.concatenate(parts), np.concatenate(parts))
+    assert 0 <= quality.score_quality(one, judged).first().quality_score <= 1
+
+
 def test_codewords_stay_apart():
     for count in (3, 5, 12, 30):
         code = language_id.codewords(count)

@@ -18,7 +18,7 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray, size: int, buckets: int
     ``buckets`` is a power of two.
     """
     code = np.zeros(len(data), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(data))):
         code[: len(data) - k] = code[: len(data) - k] << np.uint64(8) | data[k:]
     bits = np.uint64(64 - int(buckets).bit_length() + 1)
     found = ((code * np.uint64(0x9E3779B97F4A7C15) + np.uint64(size)) * np.uint64(0xD6E8FEB86659FD93) >> bits).astype(np.int64)
