@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.components import connected_components
-from usagelens.llm.text import LOWER, gram_hashes, read_corpus_table, text_chunks, word_hashes, words
+from usagelens.llm.text import IS_WORD, LOWER, gram_hashes, read_corpus_table, text_chunks, word_hashes, words
 from usagelens.sources.tables import work_dir
 
 SHINGLE_WORDS = 5
@@ -39,7 +39,7 @@ _MULTIPLIERS = _random.integers(0, 1 << 32, BANDS * BAND_VALUES, np.uint32) | np
 _MASKS = _random.integers(0, 1 << 32, BANDS * BAND_VALUES, np.uint32)
 
 
-def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS, letters: np.ndarray = IS_WORD) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
     A text with fewer words, but not none, is one shingle.
@@ -47,7 +47,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
     sets = []
     for first, end, raw, offsets in text_chunks(texts):
         data = LOWER[raw]
-        starts, ends, rows = words(data, offsets)
+        starts, ends, rows = words(data, offsets, letters)
         hashes = word_hashes(data, starts, ends)
         grams = gram_hashes(hashes, size)
         bounds = np.searchsorted(rows, np.arange(end - first + 1)).tolist()

@@ -26,6 +26,10 @@ LOWER[65:91] += 32
 IS_WORD = np.zeros(256, bool)
 IS_WORD[48:58] = IS_WORD[97:123] = IS_WORD[128:] = True
 
+# Every byte that is not ASCII white space.
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[9:14] = NOT_SPACE[32] = False
+
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PRIME_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -61,9 +65,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, row) of each word of lower-cased texts; no word crosses two texts."""
-    inside = IS_WORD[data]
+def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, row) of each word of lower-cased texts; no word crosses two texts.
+
+    ``letters`` marks the bytes that make up words.
+    """
+    inside = letters[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
