@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.operators import adoption, checks, people, scoping, utilization, visits
+from usagelens.operators import adoption, checks, people, privacy, reach, scoping, utilization, visits
 from usagelens.plans.usage import UsageFrames
 from usagelens.sources.sinks import stage
 from usagelens.sources.tables import UsageTables, work_dir
@@ -60,3 +60,13 @@ def validate_usage_log(spark: SparkSession, table_dir: str, out_dir: str | None
     """Store the log rows that break a rule of the codebook and count them per rule."""
     broken = checks.broken_rules(UsageTables.load(spark, table_dir).usage_log)
     return checks.rule_counts(stage(broken, out_dir or work_dir(spark, "validate_usage_log")))
+
+
+def related_workbooks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which workbooks share an audience, and how much of it."""
+    return reach.related_workbooks(UsageTables.load(spark, table_dir).usage_log)
+
+
+def pseudonymous_log(spark: SparkSession, table_dir: str, secret: str) -> DataFrame:
+    """A copy of the event log to share for analysis; the same secret gives joinable copies."""
+    return privacy.pseudonymous_log(UsageTables.load(spark, table_dir).usage_log, secret)

@@ -135,6 +135,15 @@ SELECT r.rule, count(b.rule) AS n_rows, count(DISTINCT hist_event_id) AS n_event
 FROM (SELECT unnest(['action_type', 'failure', 'duration', 'missing_time', 'event_conflict', 'shared_name', 'no_owner']) AS rule) AS r
 LEFT JOIN broken b ON r.rule = b.rule GROUP BY 1"""
 
+RELATED_WORKBOOKS_SQL = """
+WITH used AS (SELECT DISTINCT workbook_name AS w, user_name AS u FROM usage_log
+              WHERE event_type_name = 'Access View' AND workbook_name IS NOT NULL AND user_name IS NOT NULL),
+sizes AS (SELECT w, count(*) AS n FROM used GROUP BY 1),
+shared AS (SELECT a.w AS wa, b.w AS wb, count(*) AS n FROM used a JOIN used b ON a.u = b.u AND a.w < b.w GROUP BY 1, 2)
+SELECT wa AS workbook_a, wb AS workbook_b, shared.n AS n_shared_users, a.n AS n_users_a, b.n AS n_users_b,
+       shared.n / (a.n + b.n - shared.n) AS similarity
+FROM shared JOIN sizes a ON a.w = wa JOIN sizes b ON b.w = wb"""
+
 SQL = {
     "workbook_sessions": WORKBOOK_SESSIONS_SQL,
     "tab_transitions": TAB_TRANSITIONS_SQL,
@@ -144,4 +153,5 @@ SQL = {
     "workbook_scorecard": WORKBOOK_SCORECARD_SQL,
     "user_dimension": USER_DIMENSION_SQL,
     "validate_usage_log": VALIDATE_USAGE_LOG_SQL,
+    "related_workbooks": RELATED_WORKBOOKS_SQL,
 }
