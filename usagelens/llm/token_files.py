@@ -12,9 +12,12 @@ length, from which the canonical code follows) and ``blocks``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +81,19 @@ class UnitEncoder:
                 self.known[unit] = np.array(ids, "<u4").tobytes()
 
 
+def worker_encoder(tokenizer_json: str) -> UnitEncoder:
+    """The encoder of this Python worker, which knows the units that its earlier tasks have learnt.
+
+    Each task brings its own copy of this module's variables, so the encoder is
+    kept in a module of its own that outlives the task.
+    """
+    kept = vars(sys.modules.setdefault("usagelens_worker_encoders", ModuleType("usagelens_worker_encoders")))
+    key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
+    if key not in kept:
+        kept[key] = UnitEncoder(tokenizer_json)
+    return kept[key]
+
+
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
     """Optimal code lengths of at most ``longest`` bits (package-merge); 0 for unused ids."""
     used = np.flatnonzero(counts)
@@ -151,7 +167,7 @@ class CanonicalCode:
 def _encode_sorted(tokenizer_json: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ids of each document of a sorted partition, and the tokens of the partition before it."""
-        encoder, part, before = UnitEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, before = worker_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts = batch.column("text")
