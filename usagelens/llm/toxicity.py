@@ -30,7 +30,7 @@ DIMENSIONS = 8
 PASSAGE_BYTES = 24
 TOXIC_SAMPLE, CLEAN_SAMPLE = 600, 6000
 THRESHOLD = 0.3
-STAGES = ((1.0, 8), (8.0, 8), (20.0, 6), (20.0, 6))  # sharpness of the pooling and rounds of each
+STAGES = ((1.0, 8), (3.0, 8), (3.0, 12))  # sharpness of the pooling and rounds of each
 CONFUSING_SCORE = 0.15
 LEARNING_RATE = 0.5
 
