@@ -31,6 +31,9 @@ THRESHOLD = 0.3
 ROUNDS = 300
 LEARNING_RATE = 0.05
 
+# So small a share of the trusted positives may score less than the threshold plus a margin (in log-odds).
+DOUBTED_POSITIVES, MARGIN = 0.002, 0.5
+
 # Letters become "a" or "A", digits "0"; bytes of non-ASCII letters count as small ones.
 SHAPE = np.arange(256, dtype=np.uint8)
 SHAPE[97:123] = SHAPE[128:] = ord("a")
@@ -102,7 +105,11 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def train(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Minimise the non-negative risk with the logistic loss."""
+    """Minimise the non-negative risk with the logistic loss, then calibrate the scores.
+
+    The risk orders texts well, but few bad ones among the unlabelled leave all
+    scores too high. The trusted positives say where good texts begin.
+    """
     prior = estimate_prior(positive, unlabelled)
 
     def slope(weights: np.ndarray) -> np.ndarray:
@@ -112,7 +119,10 @@ def train(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
             return -as_bad  # the corrected part overfits: step back
         return as_bad - prior * (positive.T @ _sigmoid(-good)) / len(positive)
 
-    return QualityModel(_descend(slope, positive.shape[1]), prior)
+    weights = _descend(slope, positive.shape[1])
+    lowest = np.quantile(positive @ weights, DOUBTED_POSITIVES) - MARGIN
+    weights[-1] -= lowest - np.log(THRESHOLD / (1 - THRESHOLD))  # the last feature is always 1
+    return QualityModel(weights, prior)
 
 
 def _features(rows: DataFrame) -> np.ndarray:
