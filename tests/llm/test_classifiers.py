@@ -84,3 +84,20 @@ def test_quality_from_positives_and_a_mixture():
     assert 0.55 < model.prior < 0.85
     assert (scores(model, [good() for _ in range(100)]) >= quality.THRESHOLD).all()
     assert (scores(model, [junk() for _ in range(100)]) < quality.THRESHOLD).all()
+
+
+def test_scores_of_odd_rows(spark):
+    """NULL, empty, repeated and very long texts, and columns with the names of the scores."""
+    random_ = random.Random(9)
+    good = [prose(random_, "aa", 60) for _ in range(300)]
+    toxic = toxicity.train(good[80:] + [text + " vileword" for text in good[:80]], np.repeat([0, 1], [220, 80]))
+    parts = [quality.shape_features(data, offsets) for _, _, data, offsets in text_chunks(pa.array(good))]
+    judged = quality.train(np.concatenate(parts), np.concatenate(parts))
+    texts = [None, "", good[0], good[0], good[0] + " VILEWORD", " ".join(good) * 200]
+    documents = spark.createDataFrame([(i, text, 5.0, "x") for i, text in enumerate(texts)], "doc_id long, text string, toxicity double, quality_score string")
+    scored = quality.score_quality(toxicity.score_toxicity(documents, toxic), judged).orderBy("doc_id").collect()
+    assert [r.text for r in scored] == texts
+    assert [r.toxicity >= toxicity.THRESHOLD for r in scored] == [False, False, False, False, True, False]
+    assert [r.quality_score >= quality.THRESHOLD for r in scored] == [False, False, True, True, True, True]
+    assert scored[2][2:] == scored[3][2:]
+    assert toxicity.score_toxicity(documents.limit(0), toxic).count() == quality.score_quality(documents.limit(0), judged).count() == 0

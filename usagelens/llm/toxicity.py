@@ -70,7 +70,8 @@ class ToxicityModel:
             data = LOWER[data]
             values = sum(row[ngram_buckets(data, offsets, size, BUCKETS)] for size, row in zip(NGRAM_SIZES, self.table))
             worst[full] = np.maximum.reduceat(passage_means(values, offsets)[2], offsets[full])
-        return 1 / (1 + np.exp(-np.clip(worst + bias, -30, 30)))
+        scores = 1 / (1 + np.exp(-np.clip(worst + bias, -30, 30)))
+        return np.where(np.diff(offsets) > 0, scores, 0.0)  # nothing in an empty text can be toxic
 
 
 def train(texts: list[str], labels: np.ndarray) -> ToxicityModel:
@@ -133,9 +134,9 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel | None:
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """``documents`` with ``toxicity``, from 0 to 1.
 
-    NULL and empty texts get the score of a passage without n-grams; without a
-    model every score is 0. Repeated rows get the same score each; further
-    columns pass through, and a column named ``toxicity`` is replaced.
+    NULL and empty texts score 0, and without a model every text does. Repeated
+    rows get the same score each; further columns pass through, and a column
+    named ``toxicity`` is replaced.
     """
     if model is None:
         return documents.withColumn("toxicity", F.lit(0.0))
