@@ -7,6 +7,7 @@ rows (NULL and empty texts, repeated rows, clashing columns).
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -139,10 +140,43 @@ def test_benchmark_windows_are_found_wherever_they_stand(spark):
         ],
         DOCUMENTS,
     )
-    for block_words in (1_000_000, 5):
-        found = find_benchmark_passages(documents, items, block_words=block_words)
-        got = {r.doc_id: (list(r.spans), list(r["items"])) for r in found.select("doc_id", "benchmark_hits.*").collect()}
-        assert got == {1: ([2, 13], ["1"]), 2: ([], []), 3: ([1, 3, 4, 6], ["2"]), 4: ([], []), 5: ([0, 10], []), 6: ([], [])}
+    found = find_benchmark_passages(documents, items)
+    got = {r.doc_id: (list(r.spans), list(r["items"])) for r in found.select("doc_id", "benchmark_hits.*").collect()}
+    assert got == {1: ([2, 13], ["1"]), 2: ([], []), 3: ([1, 3, 4, 6], ["2"]), 4: ([], []), 5: ([0, 10], []), 6: ([], [])}
+
+
+def test_benchmark_hits_equal_a_search_for_every_window(spark):
+    random_ = random.Random(12)
+
+    def text(count: int) -> str:
+        return " ".join(random_.choice(["a", "B", "é", "7", "x-y", "c,"]) for _ in range(count))
+
+    items = [(i, text(random_.choice([0, 3, 7, 10, 12, 40]))) for i in range(25)]
+    rows = [(i, random_.choice([text(60), text(9) + " " + random_.choice(items)[1] + " ! " + text(5)])) for i in range(60)]
+    rows += [(60, None), (61, ""), (0, rows[0][1]), (62, "word " * 100_000 + items[-1][1])]
+
+    def split(passage: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (passage or "").replace("B", "b"))
+
+    def hits(passage: str | None) -> tuple:
+        found, hit, ids = split(passage), set(), set()
+        for item, wanted in items:
+            wanted = split(wanted)
+            length = min(10, len(wanted))
+            windows = {tuple(wanted[k : k + length]) for k in range(len(wanted) - length + 1)} if length else set()
+            for at in range(len(found) - length + 1):
+                if tuple(found[at : at + length]) in windows:
+                    hit.update(range(at, at + length))
+                    ids.add(str(item))
+        return len(found), hit, sorted(ids)
+
+    documents = spark.createDataFrame([(*row, "clash", "x") for row in rows], "doc_id long, text string, benchmark_hits string, words string")
+    got = find_benchmark_passages(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    found = [
+        (r.doc_id, r.benchmark_hits.n_words, {at for a, b in zip(r.benchmark_hits.spans[::2], r.benchmark_hits.spans[1::2]) for at in range(a, b)}, r.benchmark_hits["items"])
+        for r in got
+    ]
+    assert sorted(found, key=str) == sorted([(key, *hits(passage)) for key, passage in rows], key=str)
 
 
 def test_later_copies_of_three_lines_go(spark):

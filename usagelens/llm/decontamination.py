@@ -3,12 +3,13 @@
 Both sides are fingerprinted by winnowing: of every run of consecutive k-gram
 hashes the smallest is kept. Two texts that share enough consecutive words
 contain the same run, hence keep the same hash, so every shared passage of the
-guaranteed length meets in the join of fingerprints. Each hit is then extended
-to the full windows around it, and their words are compared.
+guaranteed length has a fingerprint in common.
 
-The benchmark is processed in blocks of a bounded number of words; each block
-travels to the executors and the documents stay where they are, so nothing is
-shuffled and a passage that many documents share costs each of them the same.
+Tasks fingerprint the benchmark, and its fingerprints become the bits of one
+map of fixed size, however large the benchmark is. Documents are compared with
+the map where they stand; around each fingerprint that may be a common one, the
+full windows are taken out. Only these few windows are joined with those of the
+benchmark, on their hash and their words.
 """
 
 from __future__ import annotations
@@ -18,19 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.text import LOWER, gram_hashes, read_corpus_table, text_chunks, word_hashes, words
 from usagelens.sources.tables import work_dir
 
 WINDOW_WORDS = 10
-BLOCK_WORDS = 1_000_000
 
-HITS = "struct<n_words:bigint,spans:array<int>,items:array<string>>"
-_HITS_ARROW = pa.struct(
-    [("n_words", pa.int64()), ("spans", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))]
-)
+# The map has 2^25 bits, 4 MB; a fingerprint sets the bit that its highest bits number.
+MAP_BITS = 25
+
+# Characters of words, as Java and Python patterns read them.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def winnow(hashes: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,63 +54,82 @@ def winnow(hashes: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarra
     return best, grams[best]
 
 
-class BenchmarkBlock:
-    """The windows of some benchmark items, grouped by window length."""
-
-    def __init__(self, items: list[tuple[object, str | None]], window: int):
-        windows: dict[int, dict[int, dict[bytes, set[str]]]] = {}
-        prints: dict[int, list[np.ndarray]] = {}
-        for item_id, text in items:
-            for _, _, raw, offsets in text_chunks(pa.array([text], pa.string())):
-                data = LOWER[raw]
-                starts, ends, rows = words(data, offsets)
-                if not len(starts):
-                    continue
-                length = min(window, len(starts))
-                hashes = word_hashes(data, starts, ends)
-                prints.setdefault(length, []).append(winnow(hashes, rows, length)[1])
-                for at, key in enumerate(gram_hashes(hashes, length).tolist()):
-                    texts = windows.setdefault(length, {}).setdefault(key, {})
-                    ids = texts.setdefault(_joined(data, starts, ends, at, length), set())
-                    if item_id is not None:
-                        ids.add(str(item_id))
-        self.windows = windows
-        self.keys = {n: np.array(sorted(found), np.uint64) for n, found in windows.items()}
-        self.prints = {n: np.unique(np.concatenate(found)) for n, found in prints.items()}
-
-    def find(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, dict[int, list[tuple[int, int]]], dict[int, set[str]]]:
-        """Words per text, and for the texts with hits their word spans and item ids."""
-        data = LOWER[data]
-        starts, ends, rows = words(data, offsets)
-        hashes = word_hashes(data, starts, ends)
-        n_words = np.bincount(rows, minlength=len(offsets) - 1)
-        first_word = np.cumsum(n_words) - n_words
-        spans: dict[int, list[tuple[int, int]]] = {}
-        items: dict[int, set[str]] = {}
-        for length, known in self.windows.items():
-            kept, prints = winnow(hashes, rows, length)
-            kept = kept[_member(prints, self.prints[length])]
-            reach = length - (length + 1) // 2
-            around = np.unique(kept[:, None] - np.arange(reach + 1)[None, :])
-            around = around[(around >= 0) & (around + length <= len(rows))]
-            around = around[rows[around] == rows[around + length - 1]]
-            if not len(around):
-                continue
-            keys = _window_hashes(hashes, around, length)
-            hit = _member(keys, self.keys[length])
-            for at, key in zip(around[hit].tolist(), keys[hit].tolist()):
-                ids = known[key].get(_joined(data, starts, ends, at, length))
-                if ids is not None:
-                    row = int(rows[at])
-                    begin = at - int(first_word[row])
-                    spans.setdefault(row, []).append((begin, begin + length))
-                    items.setdefault(row, set()).update(ids)
-        return n_words, spans, items
-
-
-def _member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return ordered[at] == values
+def _map_places(prints: np.ndarray) -> np.ndarray:
+    return (prints >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+
+
+def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Every window of every item, by its ``length``, hash (``key``) and ``words``.
+
+    ``prints`` are the places in the map of the fingerprints that an item's
+    first window carries for all of them.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text")):
+                for _, _, raw, offsets in text_chunks(pa.array([text.as_py()], pa.string())):
+                    data = LOWER[raw]
+                    starts, ends, rows = words(data, offsets)
+                    if not len(starts):
+                        continue
+                    length = min(window, len(starts))
+                    hashes = word_hashes(data, starts, ends)
+                    keys = gram_hashes(hashes, length)
+                    prints = _map_places(winnow(hashes, rows, length)[1]).tolist()
+                    columns = [
+                        pa.array([item] * len(keys), pa.string()),
+                        pa.array([length] * len(keys), pa.int32()),
+                        pa.array(keys.view(np.int64)),
+                        pa.array([_joined(data, starts, ends, at, length) for at in range(len(keys))], pa.binary()),
+                        pa.array([prints, *[[]] * (len(keys) - 1)], pa.list_(pa.int64())),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["item_id", "length", "key", "words", "prints"])
+
+    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
+    return items.mapInArrow(cut, "item_id string, length int, key long, words binary, prints array<long>")
+
+
+def _fingerprint_map(windows: DataFrame) -> np.ndarray:
+    """One byte for eight places; put together by tasks and at most 2^25 bits in all."""
+    places = windows.select(F.explode("prints").alias("place")).select((F.col("place") + 1).alias("place"))  # bitmaps count from 1
+    buckets = places.groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    found = buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    whole = np.zeros((1 << MAP_BITS) // 8, np.uint8)
+    for bucket, bits in found:
+        whole[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    return whole
+
+
+def _likely_windows(text: str, fingerprints: np.ndarray, lengths: list[int]) -> Column:
+    """The windows of a text around fingerprints that are in the map."""
+    kind = pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("key", pa.int64()), ("words", pa.binary())]))
+
+    @F.arrow_udf("array<struct<at:int,length:int,key:bigint,words:binary>>")
+    def find(texts: pa.Array) -> pa.Array:
+        out: list[list[dict]] = []
+        for _, _, raw, offsets in text_chunks(texts):
+            data = LOWER[raw]
+            starts, ends, rows = words(data, offsets)
+            hashes = word_hashes(data, starts, ends)
+            first_word = np.searchsorted(rows, np.arange(len(offsets) - 1))
+            found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
+            for length in lengths:
+                kept, prints = winnow(hashes, rows, length)
+                places = _map_places(prints)
+                kept = kept[fingerprints[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1]
+                around = np.unique(kept[:, None] - np.arange(length - (length + 1) // 2 + 1)[None, :])
+                around = around[(around >= 0) & (around + length <= len(rows))]
+                around = around[rows[around] == rows[around + length - 1]]
+                if len(around):
+                    keys = _window_hashes(hashes, around, length).view(np.int64).tolist()
+                    for at, row, key in zip(around.tolist(), rows[around].tolist(), keys):
+                        passage = _joined(data, starts, ends, at, length)
+                        found[row].append({"at": at - int(first_word[row]), "length": length, "key": key, "words": passage})
+            out += found
+        return pa.array(out, kind)
+
+    return find(text)
 
 
 def _window_hashes(hashes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -133,43 +153,15 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[int]:
     return merged
 
 
-def _finder(block: BenchmarkBlock):
-    @F.arrow_udf(HITS)
-    def find(texts: pa.Array, before: pa.Array) -> pa.Array:
-        out: list[dict] = []
-        for first, end, data, offsets in text_chunks(texts):
-            n_words, spans, items = block.find(data, offsets)
-            for row, count in enumerate(n_words.tolist()):
-                old = before[first + row].as_py() if before.null_count < len(before) else None
-                found, ids = spans.get(row, []), items.get(row, set())
-                if old:
-                    found = found + list(zip(old["spans"][::2], old["spans"][1::2]))
-                    ids = ids | set(old["items"])
-                out.append({"n_words": count, "spans": merge_spans(found), "items": sorted(ids)})
-        return pa.array(out, _HITS_ARROW)
-
-    return find
-
-
-def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[object, str | None]]]:
-    """Distinct benchmark items in blocks of at most ``block_words`` words, or one longer item."""
-    block, size = [], 0
-    for item in benchmark.select("item_id", "text").distinct().toLocalIterator():
-        length = len((item.text or "").split())
-        if block and size + length > block_words:
-            yield block
-            block, size = [], 0
-        block.append((item.item_id, item.text))
-        size += length
-    yield block
-
-
-def find_benchmark_passages(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    window: int = WINDOW_WORDS,
-    block_words: int = BLOCK_WORDS,
-) -> DataFrame:
+def _merged(windows: str) -> Column:
+    @F.arrow_udf("array<int>")
+    def merge(found: pa.Array) -> pa.Array:
+        return pa.array([merge_spans([(w["at"], w["at"] + w["length"]) for w in row]) for row in found.to_pylist()], pa.list_(pa.int32()))
+
+    return merge(windows)
+
+
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``documents`` with a ``benchmark_hits`` column: words, hit word spans and item ids.
 
     A document word is hit if it lies in any occurrence of ``window``
@@ -181,15 +173,27 @@ def find_benchmark_passages(
     items count once, repeated documents keep their rows, and further columns
     pass through (a column named ``benchmark_hits`` is replaced).
     """
-    hits = "benchmark_hits"
-    found = documents.withColumn(hits, F.lit(None).cast(HITS))
-    for number, block in enumerate(_blocks(benchmark, block_words)):
-        if number:  # a later block starts from stored hits, so one block is in memory at a time
-            path = work_dir(documents.sparkSession, "benchmark-hits")
-            found.write.parquet(path)
-            found = documents.sparkSession.read.parquet(path)
-        found = found.withColumn(hits, _finder(BenchmarkBlock(block, window))("text", hits))
-    return found
+    spark = documents.sparkSession
+    window_path, hit_path = work_dir(spark, "benchmark-windows"), work_dir(spark, "benchmark-hits")
+    benchmark_windows(benchmark, window).write.parquet(window_path)
+    known = spark.read.parquet(window_path)
+    lengths = sorted(r.length for r in known.select("length").distinct().collect())  # at most ``window``
+    likely = _likely_windows("text", _fingerprint_map(known), lengths)
+
+    # Equal texts have equal hits, so hits are kept by a digest of the text.
+    digest = F.md5(F.col("text").cast("binary"))
+    candidates = documents.select("text").select(digest.alias("_text"), likely.alias("windows")).where(F.size("windows") > 0)
+    candidates = candidates.select("_text", F.explode("windows").alias("window")).select("_text", "window.*")
+    hits = candidates.join(known.drop("prints").distinct(), ["length", "key", "words"]).groupBy("_text")
+    hits = hits.agg(F.collect_set(F.struct("at", "length")).alias("windows"), F.sort_array(F.collect_set("item_id")).alias("_items"))
+    hits.select("_text", _merged("windows").alias("_spans"), "_items").write.parquet(hit_path)
+    found = documents.withColumns({"_text": digest, "_n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")})
+    found = found.join(spark.read.parquet(hit_path), "_text", "left")
+    none = F.array().cast("array<int>"), F.array().cast("array<string>")
+    summary = F.struct(
+        F.col("_n_words").alias("n_words"), F.coalesce("_spans", none[0]).alias("spans"), F.coalesce("_items", none[1]).alias("items")
+    )
+    return found.withColumn("benchmark_hits", summary).drop("_text", "_n_words", "_spans", "_items")
 
 
 def hit_words(spans: str) -> F.Column:
