@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.logs import at, log
-from usagelens.operators import privacy, reach
+from usagelens.operators import privacy, reach, server
 
 
 def open_row(event, user, workbook, seconds, **more):
@@ -99,3 +99,47 @@ def test_pseudonyms_need_the_secret(spark):
     assert not any(text.lower() in plan.lower() for text in (secret, inner.hex(), outer.hex(), secret.encode().hex(), str(list(inner))[:20]))
     with pytest.raises(ValueError):
         privacy.pseudonymous_log(full, "")
+
+
+def test_audiences_that_a_workbook_misses(spark):
+    people = [("ann", "DAO", "SIU"), ("bo", "DAO", None), ("cy", "Field", "PFT"), ("dan", "field", None), ("eve", None, None), ("fay", "DAO", "FO")]
+    people = spark.createDataFrame(people, "user_name string, user_type string, user_hq_div string")
+    focal = spark.createDataFrame([("Sales",), ("Sales",), ("Unused",), (None,)], "workbook_name string")
+    opens = log(spark, [open_row(i, user, "Sales", i) for i, user in enumerate(["ann", "Ann", "BO", "dan", None, "guest"])])
+    got = {(r.workbook_name, r.audience): tuple(r)[2:] for r in reach.audience_reach(opens, people, focal).collect()}
+    sizes = {"SIU": 1, "Rest of DAO": 2, "Field": 1, "Other HQ": 0}
+    reached = {("Sales", "SIU"): 1, ("Sales", "Rest of DAO"): 1}
+    assert got == {
+        (name, audience): (size, reached.get((name, audience), 0), reached.get((name, audience), 0) / size if size else None)
+        for name in ("Sales", "Unused")
+        for audience, size in sizes.items()
+    }
+
+
+def test_people_present_at_the_same_moment(spark):
+    # Ten o'clock is 3600 seconds after the first test time. Ann leaves as Bo comes; Cy stays over the full hour.
+    opens = [("ann", 0), ("ann", 300), ("bo", 1200), ("cy", 3000), ("dan", 3599), ("eve", 3900), ("eve", 3 * 3600)]
+    got = server.peak_load(log(spark, [open_row(i, user, "Sales", s) for i, (user, s) in enumerate(opens * 2)])).orderBy("hour").collect()
+    assert [tuple(r) for r in got] == [(at(0), 2, 4), (at(3600), 2, 3), (at(7200), 0, 0), (at(10800), 1, 1)]
+    assert server.peak_load(log(spark, [])).count() == 0
+
+
+def test_users_who_lose_a_permission_with_a_group(spark):
+    grants = [
+        ("ann", "Allow by Group", "All", "View, Filter"),
+        ("ann", "Allow by Group", "Staff", "Filter,View"),
+        ("bo", "Allow by Group", "All", "View"),
+        ("bo", "Allow by Group", "Staff", "View, Export"),
+        ("cy", "Allow by Group", "All", "View"),
+        ("cy", "Allow to User", "cy", "View"),
+        ("dan", "Allow by Group", "All", None),
+        ("eve", "Allow by Group", "All", " View ,"),
+        ("eve", "Deny to User", "eve", "View"),
+        ("fay", "Allow to User", "All", "View"),
+    ]
+    rows = [
+        open_row(i, user, "Sales", i, grant_allowed_by=by, user_or_group_name=name, permissions_granted=what)
+        for i, (user, by, name, what) in enumerate(grants * 2)
+    ]
+    got = {tuple(r) for r in server.group_access_review(log(spark, rows)).collect()}
+    assert got == {("Sales", "All", 5, 1), ("Sales", "Staff", 2, 1)}

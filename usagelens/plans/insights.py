@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.operators import adoption, checks, people, privacy, reach, scoping, utilization, visits
+from usagelens.operators import adoption, checks, people, privacy, reach, scoping, server, utilization, visits
 from usagelens.plans.usage import UsageFrames
 from usagelens.sources.sinks import stage
 from usagelens.sources.tables import UsageTables, work_dir
@@ -70,3 +70,19 @@ def related_workbooks(spark: SparkSession, table_dir: str) -> DataFrame:
 def pseudonymous_log(spark: SparkSession, table_dir: str, secret: str) -> DataFrame:
     """A copy of the event log to share for analysis; the same secret gives joinable copies."""
     return privacy.pseudonymous_log(UsageTables.load(spark, table_dir).usage_log, secret)
+
+
+def audience_reach(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which audiences a key workbook fails to reach."""
+    f = UsageFrames.load(spark, table_dir)
+    return reach.audience_reach(f.access, user_dimension(spark, table_dir), f.tables.focal_workbooks)
+
+
+def peak_load(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many people use the server at the same moment, hour by hour."""
+    return server.peak_load(UsageTables.load(spark, table_dir).usage_log)
+
+
+def group_access_review(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many users of a workbook would lose a permission if a group were taken off it."""
+    return server.group_access_review(UsageTables.load(spark, table_dir).usage_log)

@@ -144,6 +144,28 @@ SELECT wa AS workbook_a, wb AS workbook_b, shared.n AS n_shared_users, a.n AS n_
        shared.n / (a.n + b.n - shared.n) AS similarity
 FROM shared JOIN sizes a ON a.w = wa JOIN sizes b ON b.w = wb"""
 
+# Present are those with an open in the 15 minutes up to a moment; the count can only rise at an open or a full hour.
+PEAK_LOAD_SQL = """
+WITH opens AS (SELECT DISTINCT user_name AS u, created_at AS t FROM usage_log
+               WHERE event_type_name = 'Access View' AND created_at IS NOT NULL AND user_name IS NOT NULL),
+hours AS (SELECT unnest(generate_series((SELECT date_trunc('hour', min(t)) FROM opens),
+          (SELECT date_trunc('hour', max(t) + INTERVAL 15 MINUTE - INTERVAL 1 MICROSECOND) FROM opens), INTERVAL 1 HOUR)) AS h),
+moments AS (SELECT DISTINCT t FROM opens UNION SELECT h FROM hours),
+present AS (SELECT m.t, count(DISTINCT u) AS n FROM moments m JOIN opens o ON o.t <= m.t AND o.t > m.t - INTERVAL 15 MINUTE GROUP BY 1),
+users AS (SELECT h, count(DISTINCT u) AS n FROM hours JOIN opens o ON o.t < h + INTERVAL 1 HOUR AND o.t > h - INTERVAL 15 MINUTE GROUP BY 1)
+SELECT hours.h AS hour, coalesce(max(p.n), 0) AS peak_users, coalesce(any_value(users.n), 0) AS n_users
+FROM hours LEFT JOIN present p ON date_trunc('hour', p.t) = hours.h LEFT JOIN users ON users.h = hours.h GROUP BY 1"""
+
+GROUP_ACCESS_REVIEW_SQL = """
+WITH g AS (SELECT DISTINCT workbook_name AS w, user_name AS u, grant_allowed_by AS a, user_or_group_name AS s, permissions_granted AS p
+           FROM usage_log WHERE event_type_name = 'Access View' AND workbook_name IS NOT NULL AND user_name IS NOT NULL
+           AND user_or_group_name IS NOT NULL AND grant_allowed_by IN ('Allow by Group', 'Allow to User')),
+given AS (SELECT DISTINCT w, u, a, s, trim(x) AS p FROM (SELECT w, u, a, s, unnest(string_split(p, ',')) AS x FROM g) WHERE trim(x) <> ''),
+losing AS (SELECT DISTINCT w, s, u FROM given o WHERE a = 'Allow by Group' AND NOT EXISTS (
+           SELECT 1 FROM given i WHERE i.w = o.w AND i.u = o.u AND i.p = o.p AND (i.a <> o.a OR i.s <> o.s)))
+SELECT g.w AS workbook_name, g.s AS group_name, count(DISTINCT g.u) AS n_users, count(DISTINCT losing.u) AS n_losing
+FROM g LEFT JOIN losing ON losing.w = g.w AND losing.s = g.s AND losing.u = g.u WHERE a = 'Allow by Group' GROUP BY 1, 2"""
+
 SQL = {
     "workbook_sessions": WORKBOOK_SESSIONS_SQL,
     "tab_transitions": TAB_TRANSITIONS_SQL,
@@ -154,4 +176,6 @@ SQL = {
     "user_dimension": USER_DIMENSION_SQL,
     "validate_usage_log": VALIDATE_USAGE_LOG_SQL,
     "related_workbooks": RELATED_WORKBOOKS_SQL,
+    "peak_load": PEAK_LOAD_SQL,
+    "group_access_review": GROUP_ACCESS_REVIEW_SQL,
 }
