@@ -7,6 +7,7 @@ table folders (and the small ``odd`` copy with nulls and repeats).
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -37,6 +38,18 @@ def spark() -> SparkSession:
     yield session
 
 
+@pytest.fixture
+def shuffled_joins(spark) -> Iterator[None]:
+    """Plans as for large tables: no table is broadcast, and no partitions are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return table_dir("sf0.001")

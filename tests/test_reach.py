@@ -101,6 +101,14 @@ def test_pseudonyms_need_the_secret(spark):
         privacy.pseudonymous_log(full, "")
 
 
+def test_a_group_of_all_users_is_spread_over_tasks(spark, shuffled_joins):
+    rows = [open_row(i, f"u{i % 9}", "Sales", i, user_or_group_name="All Users" if i else "u1") for i in range(200)]
+    # A secret made up for this test.
+    shared = privacy.pseudonymous_log(log(spark, rows), "made up")
+    per_task = [r.n for r in shared.groupBy(F.spark_partition_id()).agg(F.count("group_name").alias("n")).collect()]
+    assert sum(per_task) == 199 and max(per_task) < 100
+
+
 def test_audiences_that_a_workbook_misses(spark):
     people = [("ann", "DAO", "SIU"), ("bo", "DAO", None), ("cy", "Field", "PFT"), ("dan", "field", None), ("eve", None, None), ("fay", "DAO", "FO")]
     people = spark.createDataFrame(people, "user_name string, user_type string, user_hq_div string")

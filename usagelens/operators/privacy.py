@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.functions.columns import attach
+from usagelens.functions.columns import attach, join_lookup
 
 PERSONAL_COLUMNS = ("friendly_name", "user_id", "user_name", "user_or_group_name")
 
@@ -45,7 +45,9 @@ def pseudonymous_log(log: DataFrame, secret: str) -> DataFrame:
     users = log.select(F.lower("user_name").alias("_group")).distinct()
     # Far fewer rows than users: the names that occur as a group as well.
     direct = log.select(lowered).distinct().join(users, "_group", "left_semi").withColumn("_direct", F.lit(True))
-    rows = attach(log, pads).withColumn("_group", lowered).join(direct, "_group", "left")
+    # One group may hold every user, and so half of the log.
+    dealt_by = ["hist_event_id", "created_at"]
+    rows = join_lookup(attach(log, pads).withColumn("_group", lowered), direct, "_group", dealt_by, slices=128)
     return rows.select(
         *[c for c in log.columns if c not in PERSONAL_COLUMNS],
         F.when(F.col("_direct").isNull(), F.col("user_or_group_name")).alias("group_name"),
