@@ -113,6 +113,14 @@ def test_tied_latest_editors_are_all_owners_and_add_no_rows(spark):
     assert ordered(views, "user_name", "is_workbook_owner") == [("a", False), ("b", True), ("c", True)]
 
 
+def test_a_busy_workbook_is_spread_over_tasks(spark, shuffled_joins):
+    """Opens of one workbook are flagged and de-duplicated by many tasks."""
+    opens = [{"user_name": f"u{i % 40}", "created_at": at(i)} for i in range(200)]
+    access = access_of(log(spark, [publish("Sales", "a", 0), *opens]))
+    per_task = [r["count"] for r in access.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 and max(per_task) < 100
+
+
 def test_unowned_workbook_is_null_and_dropped_by_owner_filter(spark):
     df = log(spark, [{"workbook_name": "Never Published", "created_at": at(0)}])
     flagged = scoping.flag_owner(df, scoping.workbook_owners(df))
