@@ -42,6 +42,11 @@ def test_gap_flags_match_a_direct_scan(spark, times):
     assert flags == brute_force_starts(times, 900)
 
 
+def test_gap_flags_hold_no_table_of_buckets_in_memory(spark):
+    df = spark.createDataFrame([(1, at(0)), (1, at(1000)), (2, at(90_000))], "g int, created_at timestamp")
+    assert "HashAggregate" not in plan_text(sessions.gap_starts(df, ["g"], "f"))
+
+
 def test_results_do_not_depend_on_partitioning_or_order(spark, tiny_dir):
     t = UsageTables.load(spark, tiny_dir)
     base = usage.daily_sessions(spark, tiny_dir).collect()
