@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,6 +23,7 @@ from usagelens.llm.content_sort import exact_duplicates
 from usagelens.llm.decontamination import find_benchmark_passages
 from usagelens.llm.line_dedup import remove_repeated_lines
 from usagelens.llm.ngram_join import fewest_matches, similar_documents
+from usagelens.llm.text import text_chunks
 
 DOCUMENTS = "doc_id long, text string"
 PIECES = ["a", "b", " ", "  ", "\n", "\x1c", "'s", "'", "!", "é", "日本", "7", "word", "😀"]
@@ -109,6 +111,23 @@ def test_token_files_hold_every_id_in_document_order(spark, tmp_path):
         before += len(ids)
 
 
+def test_each_unit_of_a_text_is_encoded_once():
+    random_, pieces = random.Random(6), [*PIECES, "\u3000", "\xa0", "\t", "x,", "<|endoftext|>"]
+    texts = ["".join(random_.choice(pieces) for _ in range(random_.randint(0, 12))) for _ in range(3000)]
+    encoder, tokenizer = token_files.UnitEncoder(token_files.read_tokenizer()), Tokenizer.from_str(token_files.read_tokenizer())
+    tokenizer.encode_special_tokens = True
+    known = []
+    for chunk_bytes in (2000, 1 << 20):
+        for first, last, data, offsets in text_chunks(pa.array(texts), chunk_bytes):
+            ids, bounds = encoder.encode(data, offsets)
+            for text, start, end in zip(texts[first:last], bounds, bounds[1:]):
+                assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        known.append(len(encoder.units))
+    assert known[0] == known[1] == len(set(encoder.units.to_pylist()))
+    encoder.encode(*next(text_chunks(pa.array(["new new, new! new"])))[2:])
+    assert encoder.units.to_pylist()[known[1] :] == [b"new", b" new"]  # the signs are known
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = np.array([0, *(2**i for i in range(30))])
     lengths = token_files.code_lengths(counts, 8).astype(float)

@@ -15,16 +15,17 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from usagelens.llm.byte_bpe import BLANK
-from usagelens.llm.text import read_corpus_table
+from usagelens.llm.text import NOT_SPACE, read_corpus_table, text_chunks
 from usagelens.sources.tables import work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -32,15 +33,40 @@ END_ID = 2
 LONGEST_CODE = 20
 BLOCK_TOKENS = 1 << 19
 CHECKPOINT_TOKENS = 256
-CACHED_UNITS = 1 << 19
-JOINED_UNITS = 4096
+REMEMBERED_BYTES = 48 << 20
+JOINED_UNITS = 64
+ENCODED_BYTES = 1 << 23
 
-# Blanks and the word after them: text whose tokens depend on nothing around it.
-UNIT = re.compile(rf"{BLANK}*[\S\x1c-\x1f]+|{BLANK}+")
+# Kinds of bytes that a text is cut by. Wide spaces are the blanks outside ASCII.
+IS_SPACE = ~NOT_SPACE
+IS_LETTER = np.zeros(256, bool)
+IS_LETTER[65:91] = IS_LETTER[97:123] = True
+IS_SIGN = NOT_SPACE & ~IS_LETTER
+IS_SIGN[128:] = False
+WIDE_SPACE = re.compile(b"|".join(chr(i).encode() for i in range(128, 0x3001) if chr(i).isspace()))
+
+
+def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the units of texts start: stretches whose tokens depend on nothing around them.
+
+    A unit starts with each text, with blanks after a word, with the last of
+    several blanks before a word, and with an ASCII sign after an ASCII letter.
+    """
+    space = IS_SPACE[data]
+    for found in WIDE_SPACE.finditer(data):
+        space[found.start() : found.end()] = True
+    last_blank = IS_SPACE[data[:-1]] & ~space[1:]
+    edges = offsets[1:-1]
+    last_blank[edges[(edges > 0) & (edges < len(data))] - 1] = False  # the word after it belongs to another text
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = space[1:] & ~space[:-1] | IS_LETTER[data[:-1]] & IS_SIGN[data[1:]]
+    starts[: len(last_blank)] |= last_blank
+    starts[offsets] = True
+    return np.flatnonzero(starts[:-1])
 
 
 class UnitEncoder:
-    """Encodes texts by their distinct units, each of which is encoded once."""
+    """Encodes texts by their distinct units, each of which is encoded once while it is remembered."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -49,33 +75,53 @@ class UnitEncoder:
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.token_bytes[number] = len(token)  # the vocabulary writes each byte as one character
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        units = UNIT.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, units))
-        except KeyError:
-            self.learn(set(units))
-            return b"".join(map(self.known.__getitem__, units))
-
-    def learn(self, units: set[str]) -> None:
-        if len(self.known) > CACHED_UNITS:
-            self.known.clear()
-        new = [unit for unit in units if unit not in self.known]
-        # Units that begin with a blank and end without one can stand in line without touching.
-        inner = [unit for unit in new if unit[0].isspace() and not unit[-1].isspace()]
-        for at in range(0, len(inner), JOINED_UNITS):
-            part = inner[at : at + JOINED_UNITS]
-            ids = np.array(self.tokenizer.encode("".join(part), add_special_tokens=False).ids, "<u4")
-            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(unit.encode()) for unit in part])) + 1
-            for unit, start, end in zip(part, [0, *ends[:-1].tolist()], ends.tolist()):
-                self.known[unit] = ids[start:end].tobytes()
-        for unit in new:
-            if unit not in self.known:
-                ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
-                self.known[unit] = np.array(ids, "<u4").tobytes()
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.forget()
+
+    def forget(self) -> None:
+        """Known units, and the ids of unit i: ``ids[bounds[i]:bounds[i + 1]]``."""
+        self.units, self.ids, self.bounds = pa.array([], pa.large_binary()), np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text start; text i is data[offsets[i]:offsets[i + 1]]."""
+        starts = unit_starts(data, offsets)
+        borders = np.append(starts, len(data))
+        units = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(data)]).dictionary_encode()
+        if self.units.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            self.forget()
+        known = pc.index_in(units.dictionary, value_set=self.units)
+        numbers = pc.fill_null(known, -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self.units) + np.arange(len(new))
+        self.learn(units.dictionary.take(pa.array(new)))
+        numbers = numbers[units.indices.to_numpy()]
+        counts = np.diff(self.bounds)[numbers]
+        ends = np.append(0, np.cumsum(counts))
+        ids = self.ids[np.repeat(self.bounds[numbers] - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, ends[np.searchsorted(starts, offsets)]
+
+    def learn(self, new: pa.Array) -> None:
+        """Encode units many at a time, each with a line end after it, which is a token of its own."""
+        texts, ids = new.cast(pa.large_string()).to_pylist(), []
+        for at in range(0, len(texts), JOINED_UNITS):
+            part = texts[at : at + JOINED_UNITS]
+            if any(text[-1].isspace() or text[1:2].isspace() for text in part):  # these would merge with a line end
+                for text in part:
+                    ids += self.tokenizer.encode(text, add_special_tokens=False).ids + self.line_end
+            else:
+                ids += self.tokenizer.encode("\n".join(part) + "\n", add_special_tokens=False).ids
+        ids = np.array(ids, "<u4")
+        line_ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(pc.binary_length(new).to_numpy() + 1))
+        counts = np.diff(line_ends, prepend=-1) - 1
+        self.units = pa.concat_arrays([self.units, new])
+        self.ids = np.append(self.ids, np.delete(ids, line_ends))
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(counts))
+
+
+@lru_cache(maxsize=1)
+def unit_encoder(tokenizer_json: str) -> UnitEncoder:
+    """One per Python worker, so that later tasks know the units of earlier ones."""
+    return UnitEncoder(tokenizer_json)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -151,16 +197,17 @@ class CanonicalCode:
 def _encode_sorted(tokenizer_json: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ids of each document of a sorted partition, and the tokens of the partition before it."""
-        encoder, part, before = UnitEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, before = unit_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            texts = batch.column("text")
-            for at in range(0, len(texts), 256):
-                ids = [encoder.encode(text.as_py() or "") + end for text in texts[at : at + 256]]
+            for first, last, data, offsets in text_chunks(batch.column("text"), ENCODED_BYTES):
+                found, bounds = encoder.encode(data, offsets)
+                found, bounds = found.tobytes(), (4 * bounds).tolist()
+                ids = [found[a:b] + end for a, b in zip(bounds, bounds[1:])]
                 starts = before + np.cumsum([0, *[len(x) // 4 for x in ids]])
                 before = int(starts[-1])
                 yield pa.record_batch(
-                    [batch.column("doc_id")[at : at + 256], pa.array([part] * len(ids), pa.int32()), pa.array(starts[:-1]), pa.array(ids, pa.binary())],
+                    [batch.column("doc_id")[first:last], pa.array([part] * len(ids), pa.int32()), pa.array(starts[:-1]), pa.array(ids, pa.binary())],
                     names=["doc_id", "part", "start", "ids"],
                 )
 
