@@ -47,6 +47,30 @@ def test_gap_flags_hold_no_table_of_buckets_in_memory(spark):
     assert "HashAggregate" not in plan_text(sessions.gap_starts(df, ["g"], "f"))
 
 
+def test_gap_flags_shuffle_the_rows_once_for_both_of_their_uses(spark, tiny_dir, shuffled_joins):
+    opens = UsageTables.load(spark, tiny_dir).usage_log.select("user_name", "view_name", "created_at")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shared shuffles then show before the query has run
+    try:
+        plan = plan_text(sessions.gap_starts(opens, ["user_name"], "f", tie_order=["view_name"]))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("\nLocation: ") == 1
+
+
+def test_gap_flags_keep_null_groups_equal_rows_and_the_order_of_columns(spark):
+    rows = [("a", at(0), None), ("b", at(60), None), ("b", at(60), None), ("c", at(30), 1), ("d", None, 1)]
+    df = spark.createDataFrame(rows, "note string, created_at timestamp, g int")
+    got = sessions.gap_starts(df, ["g"], "f")
+    assert got.columns == ["note", "created_at", "g", "f"]
+    expected = [("a", at(0), None, True), ("b", at(60), None, False), ("b", at(60), None, False), ("c", at(30), 1, True)]
+    assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_series_and_matrix_read_stored_counts_and_not_the_log_again(spark, tiny_dir):
+    for df in (daily.view_activity_trend(spark, tiny_dir), heavy_plans.user_workbook_matrix(spark, tiny_dir)):
+        assert "usage_log.parquet" not in plan_text(df)
+
+
 def test_results_do_not_depend_on_partitioning_or_order(spark, tiny_dir):
     t = UsageTables.load(spark, tiny_dir)
     base = usage.daily_sessions(spark, tiny_dir).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.config import DEFAULT_CONFIG, UsageConfig
 from usagelens.operators import heavy, people
-from usagelens.sources.sinks import write_tables
+from usagelens.sources.sinks import stage, write_tables
 from usagelens.sources.tables import UsageTables, work_dir
 
 
@@ -70,7 +70,9 @@ def user_workbook_views(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def user_workbook_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
-    return heavy.user_workbook_matrix(user_workbook_views(spark, table_dir))
+    """The matrix of the top workbooks and people; its counts are stored, as it ranks and sums them in several passes."""
+    per_cell = stage(user_workbook_views(spark, table_dir), work_dir(spark, "user_workbook_matrix"))
+    return heavy.user_workbook_matrix(per_cell)
 
 
 def heavy_usage_report(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
